@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from shopflow.functions.alloys import conform_alloy
 from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
-from shopflow.operators import currency, options
+from shopflow.operators import cleaning, currency, options
 from shopflow.operators.options import cart_lines
 from shopflow.plans import dimensions, facts, reports
 from shopflow.session import output_dir
+from shopflow.plans import cleaning_job
+from shopflow.sources import event_log
 from shopflow.sources.sinks import write_table
 from shopflow.sources.tables import read_table
 
@@ -232,3 +234,67 @@ def reconcile_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sales_by_category": reports.sales_by_category(sales, products, dimensions.dim_category(product)),
     }
     return reports.reconcile_revenue_totals(sales, exact)
+
+
+# ---- raw event log -----------------------------------------------------------
+
+def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_log.read_event_lines(_table(spark, tables_dir, "event_lines"))
+
+
+def _doc_text(df: DataFrame) -> DataFrame:
+    return df.select("line_id", F.to_json("doc").alias("doc"))
+
+
+def read_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One JSON document per kept line of the raw log."""
+    return _doc_text(_docs(spark, tables_dir))
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, kept, blank and rejected line counts of the raw log."""
+    return event_log.ingest_counts(_table(spark, tables_dir, "event_lines"))
+
+
+def rejected_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of raw lines that are neither blank nor a JSON object."""
+    return _store(spark, "rejected_event_lines",
+                  event_log.rejected_event_lines(_table(spark, tables_dir, "event_lines")))
+
+
+def drop_id_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _doc_text(cleaning.drop_fields(_docs(spark, tables_dir)))
+
+
+def stringify_utm_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _doc_text(cleaning.stringify_fields(_docs(spark, tables_dir)))
+
+
+def coerce_int_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _doc_text(cleaning.coerce_int_fields(_docs(spark, tables_dir)))
+
+
+def normalize_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _doc_text(cleaning.normalize_local_time(_docs(spark, tables_dir)))
+
+
+def normalize_cart_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _doc_text(cleaning.normalize_cart_options(_docs(spark, tables_dir)))
+
+
+def wrap_event_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _doc_text(cleaning.wrap_event_options(_docs(spark, tables_dir)))
+
+
+def clean_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw log cleaned and typed as the summary table, written (replacing
+    the previous output) with its line counts beside it."""
+    lines = _table(spark, tables_dir, "event_lines")
+    root = f"{output_dir(spark)}/tables"
+    return cleaning_job.clean_event_log(lines, f"{root}/clean_event_log", f"{root}/clean_event_log_counts")
+
+
+def export_summary_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned documents written as UTF-8 JSON lines and read back."""
+    return cleaning_job.export_jsonl(_table(spark, tables_dir, "event_lines"),
+                                     f"{output_dir(spark)}/tables/summary_jsonl")
