@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from shopflow.functions.alloys import conform_alloy
 from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
-from shopflow.operators import cleaning, currency, options
+from shopflow.operators import cleaning, currency, options, profiling
 from shopflow.operators.options import cart_lines
 from shopflow.plans import dimensions, facts, reports
-from shopflow.session import output_dir
+from shopflow.session import cut_lineage, output_dir
 from shopflow.plans import cleaning_job
 from shopflow.sources import event_log
 from shopflow.sources.sinks import write_table
@@ -298,3 +298,45 @@ def export_summary_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned documents written as UTF-8 JSON lines and read back."""
     return cleaning_job.export_jsonl(_table(spark, tables_dir, "event_lines"),
                                      f"{output_dir(spark)}/tables/summary_jsonl")
+
+
+# ---- profiling ---------------------------------------------------------------
+
+def _paths(spark: SparkSession, tables_dir: str, stored: bool = False) -> DataFrame:
+    paths = profiling.flatten_paths(event_log.kept_documents(_table(spark, tables_dir, "event_lines")))
+    return cut_lineage(paths) if stored else paths
+
+
+def flatten_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field-path occurrence and list item of the raw documents."""
+    return _paths(spark, tables_dir)
+
+
+def profile_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_types(_paths(spark, tables_dir))
+
+
+def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_nulls(_paths(spark, tables_dir))
+
+
+def profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_distinct(_paths(spark, tables_dir))
+
+
+def approx_profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.approx_profile_distinct(_paths(spark, tables_dir))
+
+
+def profile_type_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_type_consistency(_paths(spark, tables_dir))
+
+
+def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_report(_paths(spark, tables_dir, stored=True))
+
+
+def profile_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole profiling job: metric CSVs and the combined report as CSV and
+    TSV under the output folder; returns the report as written."""
+    return profiling.export_profile(_paths(spark, tables_dir, stored=True), f"{output_dir(spark)}/profile")

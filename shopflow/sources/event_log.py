@@ -84,3 +84,10 @@ def rejected_event_lines(event_lines: DataFrame) -> DataFrame:
     return classified.where(F.col("status").isin(MALFORMED, NOT_OBJECT)).select(
         "line_id", "line", F.col("status").alias("reason")
     )
+
+
+def kept_documents(event_lines: DataFrame) -> DataFrame:
+    """``line_id`` and the trimmed text of every kept line, for steps that
+    read the documents as JSON text."""
+    classified = classify_lines(event_lines)
+    return classified.where(F.col("status") == KEPT).select("line_id", trimmed(F.col("line")).alias("json"))
