@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from shopflow.functions.alloys import conform_alloy
 from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
-from shopflow.operators import cleaning, currency, options, profiling
+from shopflow.operators import catalog, cleaning, currency, options, profiling
 from shopflow.operators.options import cart_lines
-from shopflow.plans import dimensions, facts, reports
+from shopflow.plans import crawl, dimensions, facts, reports
 from shopflow.session import cut_lineage, output_dir
 from shopflow.plans import cleaning_job
 from shopflow.sources import event_log
 from shopflow.sources.sinks import write_table
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import SCHEMAS, read_table
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -340,3 +340,71 @@ def profile_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole profiling job: metric CSVs and the combined report as CSV and
     TSV under the output folder; returns the report as written."""
     return profiling.export_profile(_paths(spark, tables_dir, stored=True), f"{output_dir(spark)}/profile")
+
+
+# ---- catalog -----------------------------------------------------------------
+
+def sitemap_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.sitemap_locations(_table(spark, tables_dir, "sitemaps"))
+
+
+def provider_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.provider_sitemaps(_table(spark, tables_dir, "sitemaps"))
+
+
+def product_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.product_urls(_table(spark, tables_dir, "sitemaps")).orderBy("index_url", "provider_pos", "pos")
+
+
+def crawl_frontier(spark: SparkSession, tables_dir: str, start_index: int = 0) -> DataFrame:
+    """Product pages still to crawl; ``start_index`` skips the first rows, as
+    a resumed run of the original crawler did."""
+    frontier = catalog.crawl_frontier(_table(spark, tables_dir, "sitemaps"),
+                                      _table(spark, tables_dir, "crawl_ledger"), start_index)
+    return frontier.orderBy("index_url", "provider_pos", "pos")
+
+
+def extract_image_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.extract_image_urls(_table(spark, tables_dir, "product_pages"))
+
+
+def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.extract_pages(_table(spark, tables_dir, "product_pages"))
+
+
+def image_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.image_manifest(_extracted(spark, tables_dir), _table(spark, tables_dir, "image_fetches"))
+
+
+def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows from the crawl records, written as JSON lines (replacing
+    the previous output) and read back under the catalog schema."""
+    extracted = cut_lineage(_extracted(spark, tables_dir))
+    manifest = catalog.image_manifest(extracted, _table(spark, tables_dir, "image_fetches"))
+    rows = catalog.flatten_catalog(catalog.product_records(extracted, manifest))
+    path = f"{output_dir(spark)}/tables/catalog_jsonl"
+    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(SCHEMAS["product"]).json(path)
+
+
+def _fresh_ledger(spark: SparkSession, tables_dir: str) -> str:
+    """A working copy of the ledger table under the output folder."""
+    path = f"{output_dir(spark)}/tables/crawl_ledger"
+    _table(spark, tables_dir, "crawl_ledger").write.mode("overwrite").parquet(path)
+    return path
+
+
+def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The processed-URL ledger after this run's completed pages are
+    appended."""
+    return crawl.update_ledger(_table(spark, tables_dir, "sitemaps"), _table(spark, tables_dir, "product_pages"),
+                               _fresh_ledger(spark, tables_dir))
+
+
+def resume_crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a run that recorded its completed pages, the pages a restart
+    must still crawl."""
+    sitemaps = _table(spark, tables_dir, "sitemaps")
+    path = _fresh_ledger(spark, tables_dir)
+    crawl.update_ledger(sitemaps, _table(spark, tables_dir, "product_pages"), path)
+    return crawl.resume_frontier(sitemaps, path).orderBy("index_url", "provider_pos", "pos")
