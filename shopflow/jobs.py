@@ -8,6 +8,9 @@ under ``shopflow.session.output_dir`` and return what was written.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,13 @@ from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
 from shopflow.operators import catalog, cleaning, currency, options, profiling
 from shopflow.operators.options import cart_lines
-from shopflow.plans import crawl, dimensions, facts, reports
-from shopflow.session import cut_lineage, output_dir
+from shopflow.functions.calendar import utc_date
+from shopflow.plans import crawl, dimensions, facts, reports, warehouse
+from shopflow.session import checkpoint_dir, cut_lineage, output_dir
 from shopflow.plans import cleaning_job
-from shopflow.sources import event_log
+from shopflow.sources import event_log, tables
+from shopflow.streaming import cleaning as cleaning_stream
+from shopflow.streaming import sales as sales_stream
 from shopflow.sources.sinks import write_table
 from shopflow.sources.tables import SCHEMAS, read_table
 
@@ -408,3 +414,66 @@ def resume_crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _fresh_ledger(spark, tables_dir)
     crawl.update_ledger(sitemaps, _table(spark, tables_dir, "product_pages"), path)
     return crawl.resume_frontier(sitemaps, path).orderBy("index_url", "provider_pos", "pos")
+
+
+# ---- warehouse, incremental refresh and streams --------------------------------
+
+def _run_key(tables_dir: str) -> str:
+    """A short, stable name for the input folder, so state kept for one set
+    of tables never mixes with another's."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def load_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four warehouse inputs read under their declared schemas: one row
+    per table with its row count and declared schema."""
+    sources = tables.load_sources(spark, tables_dir)
+    counts = None
+    for name, df in sources.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(tables.SCHEMAS[name]).alias("schema"))
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
+def materialize_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every transform and report table under the output folder."""
+    return warehouse.materialize_warehouse(tables.load_sources(spark, tables_dir),
+                                           f"{output_dir(spark)}/warehouse")
+
+
+def refresh_checkout_fact_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the stored, date-partitioned checkout fact for every UTC date
+    present in the current events (building the store first if there is
+    none) and return the stored fact."""
+    summary = _table(spark, tables_dir, "summary")
+    rates = _table(spark, tables_dir, "currency_exchange")
+    path = f"{output_dir(spark)}/tables/checkout_fact_by_day/{_run_key(tables_dir)}"
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        warehouse.store_checkout_fact(summary, rates, path)
+    dates = [r[0] for r in summary.select(utc_date("time_stamp").alias("d")).where("d is not null")
+             .distinct().collect()]
+    stored = warehouse.refresh_checkout_fact(summary, rates, path, dates)
+    return stored.select(*facts.FACT_CHECKOUT_COLUMNS)
+
+
+def stream_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country revenue kept current by a checkpointed stream over the
+    summary files in ``tables_dir``."""
+    key = _run_key(tables_dir)
+    return sales_stream.run_sales_by_country(
+        spark, tables_dir, _table(spark, tables_dir, "currency_exchange"), _table(spark, tables_dir, "location"),
+        f"{output_dir(spark)}/tables/stream_sales_by_country/{key}",
+        f"{checkpoint_dir(spark)}/streams/sales_by_country/{key}")
+
+
+def stream_clean_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned events appended by a checkpointed stream over the raw-log
+    files in ``tables_dir``."""
+    key = _run_key(tables_dir)
+    root = f"{output_dir(spark)}/tables/stream_clean_event_log/{key}"
+    return cleaning_stream.run_clean_event_log(
+        spark, tables_dir, f"{root}/events", f"{root}/counts",
+        f"{checkpoint_dir(spark)}/streams/clean_event_log/{key}")

@@ -40,10 +40,12 @@ def event_options(summary: DataFrame) -> DataFrame:
     )
 
 
-def cart_lines(summary: DataFrame, outer_options: bool = False) -> DataFrame:
-    """One row per non-NULL cart line of each event, with its 1-based position."""
+def cart_lines(summary: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL cart line of each event, with its 1-based
+    position; ``carry`` names further event columns to keep."""
+    carry = carry or []
     lines = summary.select(
-        "time_stamp", "ip", "collection", "product_id", "currency",
+        "time_stamp", "ip", "collection", "product_id", "currency", *carry,
         F.posexplode("cart_products").alias("line_pos0", "line"),
     ).where(F.col("line").isNotNull())
     return lines.select(
@@ -56,6 +58,7 @@ def cart_lines(summary: DataFrame, outer_options: bool = False) -> DataFrame:
         F.col("line.price").alias("price"),
         F.col("line.currency").alias("currency"),
         F.col("line.option").alias("options"),
+        *carry,
     )
 
 

@@ -30,28 +30,34 @@ FACT_BEHAVIOR_COLUMNS = [
 ]
 
 
-def checkout_grains(summary: DataFrame, keep_optionless: bool = False) -> DataFrame:
+def checkout_grains(summary: DataFrame, keep_optionless: bool = False,
+                    carry: list[str] | None = None) -> DataFrame:
     """Checkout cart lines collapsed to (time_stamp, ip, product_id, price,
     amount, currency), price parsed first, with the largest ``alloy`` and
     ``diamond`` value labels.
 
     By default lines without options drop out, as the warehouse always did;
-    ``keep_optionless=True`` keeps them so no purchase is lost.
+    ``keep_optionless=True`` keeps them so no purchase is lost. ``carry``
+    names event columns functionally dependent on the event second (such as
+    its date) to keep alongside the grain.
     """
-    lines = cart_lines(summary.where(F.col("collection") == CHECKOUT))
+    carry = carry or []
+    checkouts = summary.where(F.col("collection") == CHECKOUT)
+    lines = cart_lines(checkouts.select("time_stamp", "ip", "collection", "product_id", "currency",
+                                        "cart_products", *carry), carry=carry)
     explode = F.explode_outer if keep_optionless else F.explode
     options = lines.select(
-        "time_stamp", "ip", "product_id", parse_price("price").alias("price"), "amount", "currency",
+        "time_stamp", "ip", "product_id", parse_price("price").alias("price"), "amount", "currency", *carry,
         explode("options").alias("opt"),
     )
-    return options.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency").agg(
+    return options.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency", *carry).agg(
         F.max(F.when(F.col("opt.option_label") == "alloy", F.col("opt.value_label"))).alias("alloy"),
         F.max(F.when(F.col("opt.option_label") == "diamond", F.col("opt.value_label"))).alias("diamond"),
     )
 
 
 def fact_checkout_success(summary: DataFrame, currency_exchange: DataFrame,
-                          keep_optionless: bool = False) -> DataFrame:
+                          keep_optionless: bool = False, carry: list[str] | None = None) -> DataFrame:
     """One row per purchased cart-line grain with dimension keys and the USD
     total ``round(price x amount x rate, 2)``.
 
@@ -59,7 +65,7 @@ def fact_checkout_success(summary: DataFrame, currency_exchange: DataFrame,
     rows are legitimate (the event second is not an output column) and are not
     deduplicated.
     """
-    grains = with_usd_rate(checkout_grains(summary, keep_optionless), currency_exchange)
+    grains = with_usd_rate(checkout_grains(summary, keep_optionless, carry), currency_exchange)
     return grains.select(
         surrogate_key(date_text(utc_date("time_stamp"))).alias("date_key"),
         surrogate_key("ip").alias("location_key"),
@@ -71,6 +77,7 @@ def fact_checkout_success(summary: DataFrame, currency_exchange: DataFrame,
         "currency",
         F.col("_rate").cast("double").alias("exchange_rate_to_usd"),
         exact_total(F.col("price"), F.col("amount"), F.col("_rate")).cast("double").alias("total_price"),
+        *(carry or []),
     )
 
 
