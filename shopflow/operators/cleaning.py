@@ -95,12 +95,13 @@ def python_text(v: Column) -> Column:
     )
 
 
+def _stringify(v: Column) -> Column:
+    return F.when(_is(v, "OBJECT"), v).otherwise(python_text(v).cast("variant"))
+
+
 def stringify_fields(df: DataFrame, fields: tuple[str, ...] = UTM_FIELDS) -> DataFrame:
     """Make the campaign fields text; objects and absent keys are untouched."""
-    def rewrite(v: Column) -> Column:
-        return F.when(_is(v, "OBJECT"), v).otherwise(python_text(v).cast("variant"))
-
-    return _edit(df, lambda m: _rewrite_values(m, {f: rewrite for f in fields}))
+    return _edit(df, lambda m: _rewrite_values(m, {f: _stringify for f in fields}))
 
 
 def integer_value(v: Column) -> Column:
@@ -110,18 +111,19 @@ def integer_value(v: Column) -> Column:
     return F.try_variant_get(v, "$", "bigint")
 
 
+def _coerce(v: Column) -> Column:
+    as_int = integer_value(v)
+    return (
+        F.when(_is(v, "OBJECT"), v)
+        .when(as_int.isNotNull(), as_int.cast("variant"))
+        .otherwise(F.expr(_JSON_NULL))
+    )
+
+
 def coerce_int_fields(df: DataFrame, fields: tuple[str, ...] = INT_FIELDS) -> DataFrame:
     """Make id-like fields integers, JSON null when unreadable; objects and
     absent keys are untouched."""
-    def rewrite(v: Column) -> Column:
-        as_int = integer_value(v)
-        return (
-            F.when(_is(v, "OBJECT"), v)
-            .when(as_int.isNotNull(), as_int.cast("variant"))
-            .otherwise(F.expr(_JSON_NULL))
-        )
-
-    return _edit(df, lambda m: _rewrite_values(m, {f: rewrite for f in fields}))
+    return _edit(df, lambda m: _rewrite_values(m, {f: _coerce for f in fields}))
 
 
 def pad_wall_clock(text: Column) -> Column:
@@ -134,18 +136,18 @@ def pad_wall_clock(text: Column) -> Column:
     return F.when(text.rlike(_LOOSE_TIME) & valid_date & valid_time, padded)
 
 
+def _pad_time(v: Column) -> Column:
+    padded = pad_wall_clock(F.when(_type_of(v) == "STRING", F.try_variant_get(v, "$", "string")))
+    return F.when(padded.isNotNull(), padded.cast("variant")).otherwise(v)
+
+
 def normalize_local_time(df: DataFrame, field: str = LOCAL_TIME_FIELD) -> DataFrame:
     """Zero-pad a loose wall-clock time; anything else (invalid dates, other
     layouts, null, numbers) passes unchanged."""
-    def rewrite(v: Column) -> Column:
-        padded = pad_wall_clock(F.when(_type_of(v) == "STRING", F.try_variant_get(v, "$", "string")))
-        return F.when(padded.isNotNull(), padded.cast("variant")).otherwise(v)
-    return _edit(df, lambda m: _rewrite_values(m, {field: rewrite}))
+    return _edit(df, lambda m: _rewrite_values(m, {field: _pad_time}))
 
 
-def normalize_cart_options(df: DataFrame, cart: str = CART_FIELD, field: str = OPTION_FIELD) -> DataFrame:
-    """In each object of a list ``cart_products``, a present non-list
-    ``option`` becomes ``[]``."""
+def _empty_cart_options(field: str = OPTION_FIELD):
     def fix_line(line: Column) -> Column:
         m = _as_map(line)
         opt = F.try_element_at(m, F.lit(field))
@@ -155,30 +157,46 @@ def normalize_cart_options(df: DataFrame, cart: str = CART_FIELD, field: str = O
     def rewrite(v: Column) -> Column:
         lines = F.try_variant_get(v, "$", "array<variant>")
         return F.when(lines.isNotNull(), F.to_variant_object(F.transform(lines, fix_line))).otherwise(v)
-    return _edit(df, lambda m: _rewrite_values(m, {cart: rewrite}))
+    return rewrite
+
+
+def normalize_cart_options(df: DataFrame, cart: str = CART_FIELD, field: str = OPTION_FIELD) -> DataFrame:
+    """In each object of a list ``cart_products``, a present non-list
+    ``option`` becomes ``[]``."""
+    return _edit(df, lambda m: _rewrite_values(m, {cart: _empty_cart_options(field)}))
+
+
+def _as_list(v: Column) -> Column:
+    return F.when(_is(v, "ARRAY"), v).otherwise(F.to_variant_object(F.array(v)))
+
+
+def _add_missing_list(m: Column, field: str) -> Column:
+    missing = F.when(F.map_contains_key(m, field), F.create_map().cast("map<string,variant>")).otherwise(
+        F.create_map(F.lit(field), F.expr(_EMPTY_LIST)))
+    return F.map_concat(m, missing)
 
 
 def wrap_event_options(df: DataFrame, field: str = OPTION_FIELD) -> DataFrame:
     """Make the top-level ``option`` a list: a list stays, another present
     value v becomes ``[v]`` (null becomes ``[null]``), absent becomes ``[]``."""
-    def edit(m: Column) -> Column:
-        wrapped = _rewrite_values(m, {field: lambda v: F.when(_is(v, "ARRAY"), v).otherwise(
-            F.to_variant_object(F.array(v)))})
-        missing = F.when(F.map_contains_key(m, field), F.create_map().cast("map<string,variant>")).otherwise(
-            F.create_map(F.lit(field), F.expr(_EMPTY_LIST)))
-        return F.map_concat(wrapped, missing)
-    return _edit(df, edit)
+    wrapped = _edit(df, lambda m: _rewrite_values(m, {field: _as_list}))
+    return _edit(wrapped, lambda m: _add_missing_list(m, field))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """All cleaning steps in one narrow projection: drop ``_id``, stringify
-    campaign fields, coerce id-like integers, pad local times, empty non-list
-    cart options and wrap top-level options."""
-    steps = [drop_fields, stringify_fields, coerce_int_fields, normalize_local_time,
-             normalize_cart_options, wrap_event_options]
-    for step in steps:
-        docs = step(docs)
-    return docs
+    """All cleaning steps with one map round trip: drop ``_id``, then one
+    pass over the top-level values that stringifies campaign fields, coerces
+    id-like integers, pads local times, empties non-list cart options and
+    wraps the top-level option, then add an empty option list where absent."""
+    rewrites = {f: _stringify for f in UTM_FIELDS}
+    rewrites.update({f: _coerce for f in INT_FIELDS})
+    rewrites[LOCAL_TIME_FIELD] = _pad_time
+    rewrites[CART_FIELD] = _empty_cart_options(OPTION_FIELD)
+    rewrites[OPTION_FIELD] = _as_list
+    names = F.array(F.lit(ID_FIELD))
+    edited = docs.withColumn("_top", _rewrite_values(
+        F.map_filter(_as_map(F.col(DOC)), lambda k, _: ~F.array_contains(names, k)), rewrites))
+    return edited.withColumn(DOC, _rebuild(_add_missing_list(F.col("_top"), OPTION_FIELD))).drop("_top")
 
 
 CLEAN_COLUMNS = [

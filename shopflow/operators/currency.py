@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.prices import parse_price
 from shopflow.operators.options import cart_lines
-from shopflow.session import broadcast_if_small
 
 # Exact money arithmetic: DECIMAL(16,6) price x DECIMAL(6,0) quantity x
 # DECIMAL(14,10) rate fits DECIMAL(38,16) with no loss of scale. A quantity of a
@@ -32,12 +31,13 @@ def exact_total(price: Column, amount: Column, rate: Column | None = None) -> Co
 
 
 def rates_lookup(currency_exchange: DataFrame) -> DataFrame:
-    """The rate table as a join side: broadcast when its size is checked small."""
-    return broadcast_if_small(
-        currency_exchange.select(
-            F.col("currency_code").alias("_rate_currency"),
-            F.col("exchange_rate_to_usd").cast("decimal(14,10)").alias("_rate"),
-        )
+    """The rate table as a join side. No hint is given: the planner
+    broadcasts it because its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks
+    at run time), and falls back to a shuffle join if it ever grows past it."""
+    return currency_exchange.select(
+        F.col("currency_code").alias("_rate_currency"),
+        F.col("exchange_rate_to_usd").cast("decimal(14,10)").alias("_rate"),
     )
 
 

@@ -3,21 +3,41 @@ out, plus the JSON-lines export of the cleaned documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopflow.operators import cleaning
 from shopflow.sources import event_log
 from shopflow.sources.sinks import write_table
 
+COUNT_COLUMNS = ["total_records", "kept_records", "blank_records", "rejected_records"]
+
 
 def clean_event_log(event_lines: DataFrame, events_path: str, counts_path: str) -> DataFrame:
     """Clean and type every kept line and write the events (replacing the
     previous output); write the total, kept, blank and rejected counts beside
-    them. Returns the written events."""
-    write_table(event_log.ingest_counts(event_lines), counts_path)
-    cleaned = cleaning.typed_events(cleaning.clean_documents(event_log.read_event_lines(event_lines)))
-    return write_table(cleaned, events_path)
+    them. Returns the written events.
+
+    The counts are observed while the events are written, so the log is read
+    and parsed once.
+    """
+    spark = event_lines.sparkSession
+    classified = event_log.classify_lines(event_lines)
+    counts = Observation("line_counts")
+    status = F.col("status")
+    observed = classified.observe(
+        counts,
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if(status == event_log.KEPT).alias("kept_records"),
+        F.count_if(status == event_log.BLANK).alias("blank_records"),
+        F.count_if(status.isin(event_log.MALFORMED, event_log.NOT_OBJECT)).alias("rejected_records"),
+    )
+    docs = observed.where(status == event_log.KEPT).select("line_id", "doc")
+    written = write_table(cleaning.typed_events(cleaning.clean_documents(docs)), events_path)
+    got = counts.get
+    spark.createDataFrame([tuple(got[c] for c in COUNT_COLUMNS)], ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)) \
+        .write.mode("overwrite").parquet(counts_path)
+    return written
 
 
 def export_jsonl(event_lines: DataFrame, path: str) -> DataFrame:

@@ -1,15 +1,11 @@
 """Session-level settings the jobs rely on: the shared folder for written
-tables and checkpoints, and size-checked broadcasting of small lookup tables."""
+tables and checkpoints."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables at or below this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
 
 OUTPUT_DIR_CONF = "spark.shopflow.output.dir"
 
@@ -46,16 +42,6 @@ def output_dir(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark)}/shopflow"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join only after counting the table's rows.
-
-    Above the bound the plain DataFrame is returned, so the join falls back to
-    a shuffle join (or whatever adaptive execution picks at run time).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, so a lost executor
     recomputes from the checkpoint rather than from the sources."""
