@@ -39,8 +39,11 @@ def _type_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is(v: Column, prefix: str) -> Column:
-    return _type_of(v).startswith(prefix)
+def _is(v: Column, kind: str) -> Column:
+    """Whether a value is a JSON object or list, without walking its
+    contents as ``schema_of_variant`` would."""
+    target = {"OBJECT": "map<string,variant>", "ARRAY": "array<variant>"}[kind]
+    return F.try_variant_get(v, "$", target).isNotNull()
 
 
 def _rebuild(m: Column) -> Column:

@@ -3,9 +3,10 @@
 Lines are parsed on the JVM into ``VARIANT`` values, so a field may hold any
 JSON type in any row. A line is kept when its trimmed text is one complete
 JSON object. ``try_parse_json`` alone ignores text after the first value, so
-the line is also parsed inside ``[ ... ]`` and inside ``{"k": ... }``: a
-trailing remainder breaks at least one of the two wrappers, or adds a second
-element or key. Every step is a narrow projection, so reading never shuffles.
+the line is parsed once as ``[<line>,0]``: a complete value gives a list of
+exactly two elements, while a remainder after the value either breaks the
+parse, closes the list early (one element) or adds elements. Every step is a
+narrow projection, so reading never shuffles.
 """
 
 from __future__ import annotations
@@ -26,30 +27,25 @@ def trimmed(line: Column) -> Column:
     return F.regexp_replace(line, _EDGE_SPACE, "")
 
 
-def parse_line(line: Column) -> tuple[Column, Column]:
-    """Whether the trimmed line is exactly one JSON value, and that value as
-    a VARIANT (NULL when it is not)."""
-    text = trimmed(line)
-    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    in_object = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))), "$", "map<string,variant>")
-    valid = F.coalesce((F.array_size(in_array) == 1) & (F.size(F.map_keys(in_object)) == 1), F.lit(False))
-    return valid, F.when(valid, F.get(in_array, 0))
-
-
-def is_json_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
+def parse_text(text: Column) -> tuple[Column, Column]:
+    """Whether trimmed text is exactly one JSON value, and that value as a
+    VARIANT (NULL when it is not)."""
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    valid = F.coalesce(F.array_size(wrapped) == 2, F.lit(False))
+    return valid, F.when(valid, F.get(wrapped, 0))
 
 
 def classify_lines(event_lines: DataFrame) -> DataFrame:
     """``line_id``, ``line``, ``doc`` (the parsed object, NULL unless kept)
-    and ``status``: kept, blank, malformed or not_object."""
-    valid, value = parse_line(F.col("line"))
-    parsed = event_lines.select("line_id", "line", valid.alias("valid"), value.alias("value"))
+    and ``status``: kept, blank, malformed or not_object. A valid value is an
+    object exactly when its text starts with ``{``."""
+    text = event_lines.select("line_id", "line", trimmed(F.col("line")).alias("text"))
+    valid, value = parse_text(F.col("text"))
+    parsed = text.select("line_id", "line", "text", valid.alias("valid"), value.alias("value"))
     status = (
-        F.when(trimmed(F.col("line")) == "", F.lit(BLANK))
+        F.when(F.col("text") == "", F.lit(BLANK))
         .when(~F.col("valid"), F.lit(MALFORMED))
-        .when(is_json_object(F.col("value")), F.lit(KEPT))
+        .when(F.col("text").startswith("{"), F.lit(KEPT))
         .otherwise(F.lit(NOT_OBJECT))
     )
     return parsed.select(
