@@ -34,8 +34,21 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return write_table(df, f"{output_dir(spark)}/tables/{name}")
+def _run_key(tables_dir: str) -> str:
+    """A short, stable name for the input folder, so state kept for one set
+    of tables never mixes with another's."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _out(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job writes its table: under the output folder, in a folder
+    named for the input tables, so runs over different inputs never share
+    (or overwrite) each other's output."""
+    return f"{output_dir(spark)}/tables/{_run_key(tables_dir)}/{name}"
+
+
+def _store(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    return write_table(df, _out(spark, tables_dir, name))
 
 
 # ---- shared transforms -------------------------------------------------------
@@ -102,58 +115,58 @@ def convert_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- dimensions --------------------------------------------------------------
 
 def dim_alloy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_alloy", dimensions.dim_alloy(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_alloy", dimensions.dim_alloy(_table(spark, tables_dir, "summary")))
 
 
 def dim_diamond(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_diamond", dimensions.dim_diamond(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_diamond", dimensions.dim_diamond(_table(spark, tables_dir, "summary")))
 
 
 def dim_pearl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_pearl", dimensions.dim_pearl(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_pearl", dimensions.dim_pearl(_table(spark, tables_dir, "summary")))
 
 
 def dim_stone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_stone", dimensions.dim_stone(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_stone", dimensions.dim_stone(_table(spark, tables_dir, "summary")))
 
 
 def dim_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_shape", dimensions.dim_shape(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_shape", dimensions.dim_shape(_table(spark, tables_dir, "summary")))
 
 
 def dim_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_quality", dimensions.dim_quality(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_quality", dimensions.dim_quality(_table(spark, tables_dir, "summary")))
 
 
 def dim_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_collection", dimensions.dim_collection(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_collection", dimensions.dim_collection(_table(spark, tables_dir, "summary")))
 
 
 def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_category", dimensions.dim_category(_table(spark, tables_dir, "product")))
+    return _store(spark, tables_dir, "dim_category", dimensions.dim_category(_table(spark, tables_dir, "product")))
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_product", dimensions.dim_product(
+    return _store(spark, tables_dir, "dim_product", dimensions.dim_product(
         _table(spark, tables_dir, "summary"), _table(spark, tables_dir, "product")))
 
 
 def dim_product_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_product_unique", dimensions.dim_product(
+    return _store(spark, tables_dir, "dim_product_unique", dimensions.dim_product(
         _table(spark, tables_dir, "summary"), _table(spark, tables_dir, "product"), unique=True))
 
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_location", dimensions.dim_location(_table(spark, tables_dir, "location")))
+    return _store(spark, tables_dir, "dim_location", dimensions.dim_location(_table(spark, tables_dir, "location")))
 
 
 def dim_location_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_location_unique",
+    return _store(spark, tables_dir, "dim_location_unique",
                   dimensions.dim_location(_table(spark, tables_dir, "location"), unique=True))
 
 
 def dim_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "dim_timestamp", dimensions.dim_timestamp(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "dim_timestamp", dimensions.dim_timestamp(_table(spark, tables_dir, "summary")))
 
 
 def conflicting_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,18 +177,18 @@ def conflicting_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- facts -------------------------------------------------------------------
 
 def fact_checkout_success(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "fact_checkout_success", facts.fact_checkout_success(
+    return _store(spark, tables_dir, "fact_checkout_success", facts.fact_checkout_success(
         _table(spark, tables_dir, "summary"), _table(spark, tables_dir, "currency_exchange")))
 
 
 def fact_checkout_keep_optionless(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "fact_checkout_keep_optionless", facts.fact_checkout_success(
+    return _store(spark, tables_dir, "fact_checkout_keep_optionless", facts.fact_checkout_success(
         _table(spark, tables_dir, "summary"), _table(spark, tables_dir, "currency_exchange"),
         keep_optionless=True))
 
 
 def fact_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store(spark, "fact_behavior", facts.fact_behavior(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "fact_behavior", facts.fact_behavior(_table(spark, tables_dir, "summary")))
 
 
 # ---- reports -----------------------------------------------------------------
@@ -188,19 +201,19 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = reports.sales_by_country(
         _sales(spark, tables_dir), dimensions.dim_location(_table(spark, tables_dir, "location")))
-    return _store(spark, "sales_by_country", report).orderBy("revenue_rank")
+    return _store(spark, tables_dir, "sales_by_country", report).orderBy("revenue_rank")
 
 
 def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = reports.sales_by_product(
         _sales(spark, tables_dir),
         dimensions.dim_product(_table(spark, tables_dir, "summary"), _table(spark, tables_dir, "product")))
-    return _store(spark, "sales_by_product", report).orderBy("revenue_rank")
+    return _store(spark, tables_dir, "sales_by_product", report).orderBy("revenue_rank")
 
 
 def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = reports.sales_by_month(_sales(spark, tables_dir))
-    return _store(spark, "sales_by_month", report).orderBy("year", "revenue_rank")
+    return _store(spark, tables_dir, "sales_by_month", report).orderBy("year", "revenue_rank")
 
 
 def sales_by_month_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +232,7 @@ def _sales_by_category(spark: SparkSession, tables_dir: str, skip_blank: bool) -
 
 def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = _sales_by_category(spark, tables_dir, skip_blank=False)
-    return _store(spark, "sales_by_category", report).orderBy(F.col("total_revenue").desc())
+    return _store(spark, tables_dir, "sales_by_category", report).orderBy(F.col("total_revenue").desc())
 
 
 def sales_by_category_skip_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +277,7 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of raw lines that are neither blank nor a JSON object."""
-    return _store(spark, "rejected_event_lines",
+    return _store(spark, tables_dir, "rejected_event_lines",
                   event_log.rejected_event_lines(_table(spark, tables_dir, "event_lines")))
 
 
@@ -296,14 +309,14 @@ def clean_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw log cleaned and typed as the summary table, written (replacing
     the previous output) with its line counts beside it."""
     lines = _table(spark, tables_dir, "event_lines")
-    root = f"{output_dir(spark)}/tables"
-    return cleaning_job.clean_event_log(lines, f"{root}/clean_event_log", f"{root}/clean_event_log_counts")
+    return cleaning_job.clean_event_log(lines, _out(spark, tables_dir, "clean_event_log"),
+                                        _out(spark, tables_dir, "clean_event_log_counts"))
 
 
 def export_summary_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned documents written as UTF-8 JSON lines and read back."""
     return cleaning_job.export_jsonl(_table(spark, tables_dir, "event_lines"),
-                                     f"{output_dir(spark)}/tables/summary_jsonl")
+                                     _out(spark, tables_dir, "summary_jsonl"))
 
 
 # ---- profiling ---------------------------------------------------------------
@@ -345,7 +358,7 @@ def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole profiling job: metric CSVs and the combined report as CSV and
     TSV under the output folder; returns the report as written."""
-    return profiling.export_profile(_paths(spark, tables_dir, stored=True), f"{output_dir(spark)}/profile")
+    return profiling.export_profile(_paths(spark, tables_dir, stored=True), _out(spark, tables_dir, "profile"))
 
 
 # ---- catalog -----------------------------------------------------------------
@@ -388,14 +401,14 @@ def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     extracted = cut_lineage(_extracted(spark, tables_dir))
     manifest = catalog.image_manifest(extracted, _table(spark, tables_dir, "image_fetches"))
     rows = catalog.flatten_catalog(catalog.product_records(extracted, manifest))
-    path = f"{output_dir(spark)}/tables/catalog_jsonl"
+    path = _out(spark, tables_dir, "catalog_jsonl")
     rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(SCHEMAS["product"]).json(path)
 
 
 def _fresh_ledger(spark: SparkSession, tables_dir: str) -> str:
     """A working copy of the ledger table under the output folder."""
-    path = f"{output_dir(spark)}/tables/crawl_ledger"
+    path = _out(spark, tables_dir, "crawl_ledger")
     _table(spark, tables_dir, "crawl_ledger").write.mode("overwrite").parquet(path)
     return path
 
@@ -418,12 +431,6 @@ def resume_crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- warehouse, incremental refresh and streams --------------------------------
 
-def _run_key(tables_dir: str) -> str:
-    """A short, stable name for the input folder, so state kept for one set
-    of tables never mixes with another's."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def load_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four warehouse inputs read under their declared schemas: one row
     per table with its row count and declared schema."""
@@ -439,7 +446,7 @@ def load_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every transform and report table under the output folder."""
     return warehouse.materialize_warehouse(tables.load_sources(spark, tables_dir),
-                                           f"{output_dir(spark)}/warehouse")
+                                           _out(spark, tables_dir, "warehouse"))
 
 
 def refresh_checkout_fact_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +455,7 @@ def refresh_checkout_fact_by_day(spark: SparkSession, tables_dir: str) -> DataFr
     none) and return the stored fact."""
     summary = _table(spark, tables_dir, "summary")
     rates = _table(spark, tables_dir, "currency_exchange")
-    path = f"{output_dir(spark)}/tables/checkout_fact_by_day/{_run_key(tables_dir)}"
+    path = _out(spark, tables_dir, "checkout_fact_by_day")
     try:
         spark.read.parquet(path).schema
     except AnalysisException:
@@ -465,7 +472,7 @@ def stream_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = _run_key(tables_dir)
     return sales_stream.run_sales_by_country(
         spark, tables_dir, _table(spark, tables_dir, "currency_exchange"), _table(spark, tables_dir, "location"),
-        f"{output_dir(spark)}/tables/stream_sales_by_country/{key}",
+        _out(spark, tables_dir, "stream_sales_by_country"),
         f"{checkpoint_dir(spark)}/streams/sales_by_country/{key}")
 
 
@@ -473,7 +480,7 @@ def stream_clean_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned events appended by a checkpointed stream over the raw-log
     files in ``tables_dir``."""
     key = _run_key(tables_dir)
-    root = f"{output_dir(spark)}/tables/stream_clean_event_log/{key}"
+    root = _out(spark, tables_dir, "stream_clean_event_log")
     return cleaning_stream.run_clean_event_log(
         spark, tables_dir, f"{root}/events", f"{root}/counts",
         f"{checkpoint_dir(spark)}/streams/clean_event_log/{key}")
