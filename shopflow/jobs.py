@@ -216,6 +216,13 @@ def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(spark, tables_dir, "sales_by_month", report).orderBy("year", "revenue_rank")
 
 
+def sales_by_alloy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkout revenue per conformed alloy name, ranked."""
+    report = reports.sales_by_alloy(_sales(spark, tables_dir),
+                                    dimensions.dim_alloy(_table(spark, tables_dir, "summary")))
+    return _store(spark, tables_dir, "sales_by_alloy", report).orderBy("revenue_rank")
+
+
 def sales_by_month_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = _table(spark, tables_dir, "summary")
     report = reports.sales_by_month(_sales(spark, tables_dir), dimensions.dates_with_seconds(summary))

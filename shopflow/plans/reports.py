@@ -96,6 +96,23 @@ def sales_by_month(sales: DataFrame, seconds_per_date: DataFrame | None = None)
     )
 
 
+def sales_by_alloy(sales: DataFrame, alloys: DataFrame) -> DataFrame:
+    """Revenue and priced-sale count per conformed alloy name, ranked by
+    revenue. Sales without an alloy option count under ``unknown``; the
+    alloy dimension has one row per name, so every sale counts once."""
+    per_key = _revenue_per_key(sales, "alloy_key")
+    joined = per_key.join(alloys.select("alloy_key", "alloy_name"), "alloy_key", "left")
+    per_name = joined.groupBy("alloy_name").agg(
+        F.sum("priced_lines").cast("bigint").alias("sales_count"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+    return per_name.select(
+        "alloy_name", "sales_count",
+        F.col("total_revenue").cast("double").alias("total_revenue"),
+        _rank_by_revenue().alias("revenue_rank"),
+    )
+
+
 def first_category(skip_blank: bool = False) -> F.Column:
     """A product's category: its first non-NULL level, or with ``skip_blank``
     its first level that is neither NULL nor ''."""
@@ -162,6 +179,6 @@ def reconcile_revenue_totals(sales: DataFrame, reports: dict[str, DataFrame]) ->
 
 
 __all__ = [
-    "CATEGORY_COLUMNS", "first_category", "reconcile_revenue_totals", "sales_by_category",
+    "CATEGORY_COLUMNS", "first_category", "reconcile_revenue_totals", "sales_by_alloy", "sales_by_category",
     "sales_by_country", "sales_by_month", "sales_by_product",
 ]

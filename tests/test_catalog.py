@@ -15,15 +15,7 @@ def _rows(spark, tables_dir, name):
 
 
 def _product_urls(sitemaps):
-    docs = {}
-    for r in sitemaps:
-        if r.xml is None:
-            continue
-        root, found = ref.locs(r.xml)
-        # A URL fetched more than once keeps the document with the most locations.
-        if r.url not in docs or (len(found), root == "sitemapindex", found) > (
-                len(docs[r.url][1]), docs[r.url][0] == "sitemapindex", docs[r.url][1]):
-            docs[r.url] = (root, found)
+    docs = _documents(sitemaps)
     out = []
     for url, (root, locs) in sorted(docs.items()):
         if root != "sitemapindex":
@@ -35,11 +27,25 @@ def _product_urls(sitemaps):
     return out
 
 
+def _documents(sitemaps):
+    docs = {}
+    for r in sitemaps:
+        if r.xml is None:
+            continue
+        root, found = ref.locs(r.xml)
+        # A URL fetched more than once keeps the document with the most locations.
+        if r.url not in docs or (len(found), root == "sitemapindex", found) > (
+                len(docs[r.url][1]), docs[r.url][0] == "sitemapindex", docs[r.url][1]):
+            docs[r.url] = (root, found)
+    return docs
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_sitemaps(spark, tables, request):
     tables_dir = request.getfixturevalue(tables)
     sitemaps = _rows(spark, tables_dir, "sitemaps")
-    want = Counter((r.url, i, loc) for r in sitemaps for i, loc in enumerate(ref.locs(r.xml)[1], 1))
+    docs = _documents(sitemaps)
+    want = Counter((url, i, loc) for url, (_, locs) in docs.items() for i, loc in enumerate(locs, 1))
     got = Counter(tuple(r) for r in jobs.sitemap_locations(spark, tables_dir).collect())
     assert got == want
     urls = _product_urls(sitemaps)
