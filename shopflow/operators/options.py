@@ -40,12 +40,11 @@ def event_options(summary: DataFrame) -> DataFrame:
     )
 
 
-def cart_lines(summary: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def cart_lines(summary: DataFrame) -> DataFrame:
     """One row per non-NULL cart line of each event, with its 1-based
-    position; ``carry`` names further event columns to keep."""
-    carry = carry or []
+    position."""
     lines = summary.select(
-        "time_stamp", "ip", "collection", "product_id", "currency", *carry,
+        "time_stamp", "ip", "collection", "product_id", "currency",
         F.posexplode("cart_products").alias("line_pos0", "line"),
     ).where(F.col("line").isNotNull())
     return lines.select(
@@ -58,7 +57,6 @@ def cart_lines(summary: DataFrame, carry: list[str] | None = None) -> DataFrame:
         F.col("line.price").alias("price"),
         F.col("line.currency").alias("currency"),
         F.col("line.option").alias("options"),
-        *carry,
     )
 
 

@@ -30,43 +30,36 @@ FACT_BEHAVIOR_COLUMNS = [
 ]
 
 
-def checkout_grains(summary: DataFrame, keep_optionless: bool = False,
-                    carry: list[str] | None = None) -> DataFrame:
+def checkout_grains(summary: DataFrame, keep_optionless: bool = False) -> DataFrame:
     """Checkout cart lines collapsed to (time_stamp, ip, product_id, price,
     amount, currency), price parsed first, with the largest ``alloy`` and
     ``diamond`` value labels.
 
     By default lines without options drop out, as the warehouse always did;
-    ``keep_optionless=True`` keeps them so no purchase is lost. ``carry``
-    names event columns functionally dependent on the event second (such as
-    its date) to keep alongside the grain.
+    ``keep_optionless=True`` keeps them so no purchase is lost.
     """
-    carry = carry or []
-    checkouts = summary.where(F.col("collection") == CHECKOUT)
-    lines = cart_lines(checkouts.select("time_stamp", "ip", "collection", "product_id", "currency",
-                                        "cart_products", *carry), carry=carry)
+    lines = cart_lines(summary.where(F.col("collection") == CHECKOUT))
     explode = F.explode_outer if keep_optionless else F.explode
     options = lines.select(
-        "time_stamp", "ip", "product_id", parse_price("price").alias("price"), "amount", "currency", *carry,
+        "time_stamp", "ip", "product_id", parse_price("price").alias("price"), "amount", "currency",
         explode("options").alias("opt"),
     )
-    return options.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency", *carry).agg(
+    return options.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency").agg(
         F.max(F.when(F.col("opt.option_label") == "alloy", F.col("opt.value_label"))).alias("alloy"),
         F.max(F.when(F.col("opt.option_label") == "diamond", F.col("opt.value_label"))).alias("diamond"),
     )
 
 
-def fact_checkout_success(summary: DataFrame, currency_exchange: DataFrame,
-                          keep_optionless: bool = False, carry: list[str] | None = None) -> DataFrame:
-    """One row per purchased cart-line grain with dimension keys and the USD
-    total ``round(price x amount x rate, 2)``.
+def checkout_sales(summary: DataFrame, currency_exchange: DataFrame, keep_optionless: bool = False) -> DataFrame:
+    """The checkout fact with the USD total kept as an exact decimal and the
+    UTC sale date alongside: every report sums money from this, and the
+    published fact is a projection of it.
 
-    The rate table is tiny and broadcast after a size check. Identical output
-    rows are legitimate (the event second is not an output column) and are not
-    deduplicated.
+    The rate table is tiny; the planner broadcasts it after checking its size.
     """
-    grains = with_usd_rate(checkout_grains(summary, keep_optionless, carry), currency_exchange)
+    grains = with_usd_rate(checkout_grains(summary, keep_optionless), currency_exchange)
     return grains.select(
+        utc_date("time_stamp").alias("sale_date"),
         surrogate_key(date_text(utc_date("time_stamp"))).alias("date_key"),
         surrogate_key("ip").alias("location_key"),
         F.col("product_id").alias("product_key"),
@@ -76,24 +69,25 @@ def fact_checkout_success(summary: DataFrame, currency_exchange: DataFrame,
         "amount",
         "currency",
         F.col("_rate").cast("double").alias("exchange_rate_to_usd"),
-        exact_total(F.col("price"), F.col("amount"), F.col("_rate")).cast("double").alias("total_price"),
-        *(carry or []),
+        exact_total(F.col("price"), F.col("amount"), F.col("_rate")).alias("total_price"),
     )
 
 
-def checkout_sales(summary: DataFrame, currency_exchange: DataFrame,
-                   keep_optionless: bool = False) -> DataFrame:
-    """The checkout fact with the total kept as an exact decimal and the UTC
-    date alongside, for reports that sum money exactly."""
-    grains = with_usd_rate(checkout_grains(summary, keep_optionless), currency_exchange)
-    return grains.select(
-        utc_date("time_stamp").alias("sale_date"),
-        surrogate_key(date_text(utc_date("time_stamp"))).alias("date_key"),
-        surrogate_key("ip").alias("location_key"),
-        F.col("product_id").alias("product_key"),
-        surrogate_key(conform_alloy("alloy")).alias("alloy_key"),
-        exact_total(F.col("price"), F.col("amount"), F.col("_rate")).alias("total_price"),
-    )
+def publish_checkout_fact(sales: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The published checkout fact columns of ``checkout_sales`` rows."""
+    return sales.select(*FACT_CHECKOUT_COLUMNS[:-1], F.col("total_price").cast("double").alias("total_price"),
+                        *(carry or []))
+
+
+def fact_checkout_success(summary: DataFrame, currency_exchange: DataFrame,
+                          keep_optionless: bool = False) -> DataFrame:
+    """One row per purchased cart-line grain with dimension keys and the USD
+    total ``round(price x amount x rate, 2)``.
+
+    Identical output rows are legitimate (the event second is not an output
+    column) and are not deduplicated.
+    """
+    return publish_checkout_fact(checkout_sales(summary, currency_exchange, keep_optionless))
 
 
 def fact_behavior(summary: DataFrame) -> DataFrame:

@@ -46,11 +46,11 @@ def materialize_warehouse(sources: dict[str, DataFrame], root: str) -> DataFrame
         "fact_behavior": facts.fact_behavior(summary),
     }
     written = {name: write_table(df, f"{root}/transform/{name}") for name, df in built.items()}
-    # The checkout fact is stored with its exact totals and sale date beside
-    # the published columns, so reports sum money exactly.
+    # The checkout fact is computed once, stored with its exact totals and
+    # sale date, and both the published fact and every report read it back.
     sales = write_table(facts.checkout_sales(summary, rates), f"{root}/transform/_checkout_sales")
     written["fact_checkout_success"] = write_table(
-        facts.fact_checkout_success(summary, rates), f"{root}/transform/fact_checkout_success")
+        facts.publish_checkout_fact(sales), f"{root}/transform/fact_checkout_success")
     report_frames = {
         "rp_sale_by_country": reports.sales_by_country(sales, written["dim_location"]),
         "rp_sale_by_product": reports.sales_by_product(sales, written["dim_product"]),
@@ -67,8 +67,7 @@ def materialize_warehouse(sources: dict[str, DataFrame], root: str) -> DataFrame
 
 def store_checkout_fact(summary: DataFrame, rates: DataFrame, path: str) -> DataFrame:
     """Full build of the stored checkout fact, partitioned by UTC date."""
-    dated = facts.fact_checkout_success(
-        summary.withColumn(DATE_COLUMN, utc_date("time_stamp")), rates, carry=[DATE_COLUMN])
+    dated = facts.publish_checkout_fact(facts.checkout_sales(summary, rates), carry=[DATE_COLUMN])
     return write_table(dated, path, partition_by=[DATE_COLUMN])
 
 
@@ -85,6 +84,6 @@ def refresh_checkout_fact(summary: DataFrame, rates: DataFrame, path: str, dates
     wanted = spark.createDataFrame([(d,) for d in dates], f"{DATE_COLUMN} date")
     stamped = summary.withColumn(DATE_COLUMN, utc_date("time_stamp"))
     changed = stamped.join(F.broadcast(wanted), DATE_COLUMN, "left_semi")
-    rows = facts.fact_checkout_success(changed, rates, carry=[DATE_COLUMN])
+    rows = facts.publish_checkout_fact(facts.checkout_sales(changed, rates), carry=[DATE_COLUMN])
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).parquet(path)
     return spark.read.parquet(path)
