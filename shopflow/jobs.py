@@ -247,11 +247,13 @@ def sales_by_category_skip_blank(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def reconcile_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each revenue report's total against the checkout fact's total."""
+    """Each revenue report's total against the checkout fact's total. The
+    fact and the product dimension are each computed once and checkpointed,
+    then shared by the four reports and the fact total."""
     summary = _table(spark, tables_dir, "summary")
     product = _table(spark, tables_dir, "product")
-    sales = _sales(spark, tables_dir)
-    products = dimensions.dim_product(summary, product)
+    sales = cut_lineage(_sales(spark, tables_dir))
+    products = cut_lineage(dimensions.dim_product(summary, product))
     exact = {
         "sales_by_country": reports.sales_by_country(
             sales, dimensions.dim_location(_table(spark, tables_dir, "location"))),

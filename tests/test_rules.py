@@ -129,3 +129,17 @@ def test_worked_example(spark, worked_example):
     assert skip == {"Rings": 2200.0, "Gold": 0.0, "Earrings": 50.0}
     kept = facts.fact_checkout_success(summary, rates, keep_optionless=True)
     assert sorted(r.total_price for r in kept.collect()) == [50.0, 50.0, 77.0, 2200.0]
+
+
+def test_reconcile_totals(spark, sf001):
+    from shopflow import jobs
+
+    rows = {r.report: r for r in jobs.reconcile_revenue_totals(spark, sf001).collect()}
+    fact_total = sum(r.total_price or 0 for r in jobs.fact_checkout_success(spark, sf001).collect())
+    assert set(rows) == {"sales_by_country", "sales_by_product", "sales_by_month", "sales_by_category"}
+    for name, row in rows.items():
+        report_total = sum(r.total_revenue or 0 for r in getattr(jobs, name)(spark, sf001).collect())
+        assert row.fact_total == pytest.approx(fact_total, abs=0.005)
+        assert row.report_total == pytest.approx(report_total, abs=0.005)
+        assert row.difference == pytest.approx(report_total - fact_total, abs=0.005)
+    assert rows["sales_by_month"].difference == pytest.approx(0, abs=0.005)
