@@ -87,3 +87,15 @@ def kept_documents(event_lines: DataFrame) -> DataFrame:
     read the documents as JSON text."""
     classified = classify_lines(event_lines)
     return classified.where(F.col("status") == KEPT).select("line_id", trimmed(F.col("line")).alias("json"))
+
+
+def read_log_files(spark, path: str) -> DataFrame:
+    """Raw log files (UTF-8 text, one event per physical line) as the
+    ``event_lines`` table: ``line_id`` and ``line``.
+
+    Every physical line is kept, blank and malformed ones included, so the
+    counts cover the whole log. ``line_id`` is unique and increases with the
+    position of the line within each file (it is not dense across files).
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))

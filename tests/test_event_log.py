@@ -109,3 +109,17 @@ def test_export_round_trip(spark, tables, request):
             want[r.line_id] = _canon(ref.clean(value))
     got = {r.line_id: _canon(json.loads(r.json)) for r in jobs.export_summary_jsonl(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_log_files_round_trip(spark, sf001):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="raw-log-")
+    lines = spark.read.parquet(f"{sf001}/event_lines.parquet").orderBy("line_id")
+    # Lines holding a line break cannot survive a text file; the log has none.
+    assert lines.where("line like '%\\n%'").count() == 0
+    lines.select("line").coalesce(1).write.mode("overwrite").text(folder)
+    from_files = event_log.read_log_files(spark, folder)
+    want = event_log.ingest_counts(lines).collect()[0]
+    got = event_log.ingest_counts(from_files).collect()[0]
+    assert got == want
