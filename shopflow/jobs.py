@@ -415,9 +415,9 @@ def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["product"]).json(path)
 
 
-def _fresh_ledger(spark: SparkSession, tables_dir: str) -> str:
+def _fresh_ledger(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A working copy of the ledger table under the output folder."""
-    path = _out(spark, tables_dir, "crawl_ledger")
+    path = _out(spark, tables_dir, name)
     _table(spark, tables_dir, "crawl_ledger").write.mode("overwrite").parquet(path)
     return path
 
@@ -426,14 +426,14 @@ def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed-URL ledger after this run's completed pages are
     appended."""
     return crawl.update_ledger(_table(spark, tables_dir, "sitemaps"), _table(spark, tables_dir, "product_pages"),
-                               _fresh_ledger(spark, tables_dir))
+                               _fresh_ledger(spark, tables_dir, "crawl_ledger_updated"))
 
 
 def resume_crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After a run that recorded its completed pages, the pages a restart
     must still crawl."""
     sitemaps = _table(spark, tables_dir, "sitemaps")
-    path = _fresh_ledger(spark, tables_dir)
+    path = _fresh_ledger(spark, tables_dir, "crawl_ledger_resumed")
     crawl.update_ledger(sitemaps, _table(spark, tables_dir, "product_pages"), path)
     return crawl.resume_frontier(sitemaps, path).orderBy("index_url", "provider_pos", "pos")
 
