@@ -15,19 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.alloys import conform_alloy
+from shopflow.functions.calendar import utc_date
 from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
 from shopflow.operators import catalog, cleaning, currency, options, profiling
 from shopflow.operators.options import cart_lines
-from shopflow.functions.calendar import utc_date
-from shopflow.plans import crawl, dimensions, facts, reports, warehouse
+from shopflow.plans import cleaning_job, crawl, dimensions, facts, reports, warehouse
 from shopflow.session import checkpoint_dir, cut_lineage, output_dir
-from shopflow.plans import cleaning_job
 from shopflow.sources import event_log, tables
-from shopflow.streaming import cleaning as cleaning_stream
-from shopflow.streaming import sales as sales_stream
 from shopflow.sources.sinks import write_table
 from shopflow.sources.tables import SCHEMAS, read_table
+from shopflow.streaming import cleaning as cleaning_stream
+from shopflow.streaming import sales as sales_stream
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.sources.tables import CATEGORY_COLUMNS
-
 PRODUCT_CATEGORY_COLUMNS = ["product_category"] + [f"product_category_{i}" for i in range(2, 7)]
 
 
@@ -179,6 +177,6 @@ def reconcile_revenue_totals(sales: DataFrame, reports: dict[str, DataFrame]) ->
 
 
 __all__ = [
-    "CATEGORY_COLUMNS", "first_category", "reconcile_revenue_totals", "sales_by_alloy", "sales_by_category",
+    "first_category", "reconcile_revenue_totals", "sales_by_alloy", "sales_by_category",
     "sales_by_country", "sales_by_month", "sales_by_product",
 ]

@@ -5,9 +5,9 @@ full warehouse rebuild."""
 from __future__ import annotations
 
 import tempfile
-from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,25 +19,18 @@ from shopflow.streaming import sales as sales_stream
 from tests.conftest import rows_of_spark
 
 
-def _split(src: str, name: str, folder: Path, parts: int, repeat_first: bool = False) -> list[Path]:
-    """Write the table as ``parts`` files in ``folder``; optionally repeat the
-    first part's rows in the last file, as late duplicates."""
+def _split(src: str, name: str, folder: Path, parts: int):
+    """Plan ``parts`` files of the table in ``folder``: their paths, the
+    table and the row bounds of each part."""
     table = pq.read_table(f"{src}/{name}.parquet")
     n = table.num_rows
     bounds = [n * i // parts for i in range(parts + 1)]
-    paths = []
-    for i in range(parts):
-        chunk = table.slice(bounds[i], bounds[i + 1] - bounds[i])
-        if repeat_first and i == parts - 1:
-            import pyarrow as pa
-            chunk = pa.concat_tables([chunk, table.slice(0, bounds[1])])
-        path = folder / f"{name}_part{i}.parquet"
-        paths.append(path)
-    return paths, table, bounds
+    return [folder / f"{name}_part{i}.parquet" for i in range(parts)], table, bounds
 
 
 def _write_part(table, bounds, i, path, repeat_first=False):
-    import pyarrow as pa
+    """Write part ``i``; optionally append the first part's rows again, as
+    late duplicates."""
     chunk = table.slice(bounds[i], bounds[i + 1] - bounds[i])
     if repeat_first:
         chunk = pa.concat_tables([chunk, table.slice(0, bounds[1])])
