@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.prices import parse_price
+from shopflow.functions.prices import parse_price, parse_price_locale_aware
 from shopflow.operators.options import cart_lines
 
 # Exact money arithmetic: DECIMAL(16,6) price x DECIMAL(6,0) quantity x
@@ -53,15 +53,16 @@ def with_usd_rate(lines: DataFrame, currency_exchange: DataFrame, currency_col:
 
 
 def convert_currency(summary: DataFrame, currency_exchange: DataFrame,
-                     collection: str = "checkout_success") -> DataFrame:
+                     collection: str = "checkout_success", locale_aware: bool = False) -> DataFrame:
     """Every non-NULL cart line of ``collection`` events priced in US dollars.
 
     Options are ignored and repeats kept. The rate is looked up by exact
     currency text and defaults to 1; ``total_price = round(price x amount x
-    rate, 2)``.
+    rate, 2)``. ``locale_aware=True`` reads prices with the locale-aware rule.
     """
+    reader = parse_price_locale_aware if locale_aware else parse_price
     lines = cart_lines(summary.where(F.col("collection") == collection))
-    priced = with_usd_rate(lines.withColumn("_price", parse_price("price")), currency_exchange)
+    priced = with_usd_rate(lines.withColumn("_price", reader("price")), currency_exchange)
     return priced.select(
         "time_stamp", "ip", "line_pos", "product_id",
         F.col("_price").cast("double").alias("price"),

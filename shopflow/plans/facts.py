@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.alloys import conform_alloy
 from shopflow.functions.calendar import date_text, utc_date
 from shopflow.functions.keys import surrogate_key
-from shopflow.functions.prices import parse_price
+from shopflow.functions.prices import parse_price, parse_price_locale_aware
 from shopflow.operators.currency import exact_total, with_usd_rate
 from shopflow.operators.options import PIVOT_ATTRIBUTES, cart_lines, option_value
 
@@ -30,19 +30,25 @@ FACT_BEHAVIOR_COLUMNS = [
 ]
 
 
-def checkout_grains(summary: DataFrame, keep_optionless: bool = False) -> DataFrame:
+def _price_reader(locale_aware: bool):
+    return parse_price_locale_aware if locale_aware else parse_price
+
+
+def checkout_grains(summary: DataFrame, keep_optionless: bool = False, locale_aware: bool = False) -> DataFrame:
     """Checkout cart lines collapsed to (time_stamp, ip, product_id, price,
     amount, currency), price parsed first, with the largest ``alloy`` and
     ``diamond`` value labels.
 
     By default lines without options drop out, as the warehouse always did;
     ``keep_optionless=True`` keeps them so no purchase is lost.
+    ``locale_aware=True`` reads prices with the locale-aware rule instead of
+    the shop's fixed rule.
     """
     lines = cart_lines(summary.where(F.col("collection") == CHECKOUT))
     explode = F.explode_outer if keep_optionless else F.explode
     options = lines.select(
-        "time_stamp", "ip", "product_id", parse_price("price").alias("price"), "amount", "currency",
-        explode("options").alias("opt"),
+        "time_stamp", "ip", "product_id", _price_reader(locale_aware)("price").alias("price"), "amount",
+        "currency", explode("options").alias("opt"),
     )
     return options.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency").agg(
         F.max(F.when(F.col("opt.option_label") == "alloy", F.col("opt.value_label"))).alias("alloy"),
@@ -50,14 +56,15 @@ def checkout_grains(summary: DataFrame, keep_optionless: bool = False) -> DataFr
     )
 
 
-def checkout_sales(summary: DataFrame, currency_exchange: DataFrame, keep_optionless: bool = False) -> DataFrame:
+def checkout_sales(summary: DataFrame, currency_exchange: DataFrame, keep_optionless: bool = False,
+                   locale_aware: bool = False) -> DataFrame:
     """The checkout fact with the USD total kept as an exact decimal and the
     UTC sale date alongside: every report sums money from this, and the
     published fact is a projection of it.
 
     The rate table is tiny; the planner broadcasts it after checking its size.
     """
-    grains = with_usd_rate(checkout_grains(summary, keep_optionless), currency_exchange)
+    grains = with_usd_rate(checkout_grains(summary, keep_optionless, locale_aware), currency_exchange)
     return grains.select(
         utc_date("time_stamp").alias("sale_date"),
         surrogate_key(date_text(utc_date("time_stamp"))).alias("date_key"),
@@ -80,17 +87,17 @@ def publish_checkout_fact(sales: DataFrame, carry: list[str] | None = None) -> D
 
 
 def fact_checkout_success(summary: DataFrame, currency_exchange: DataFrame,
-                          keep_optionless: bool = False) -> DataFrame:
+                          keep_optionless: bool = False, locale_aware: bool = False) -> DataFrame:
     """One row per purchased cart-line grain with dimension keys and the USD
     total ``round(price x amount x rate, 2)``.
 
     Identical output rows are legitimate (the event second is not an output
     column) and are not deduplicated.
     """
-    return publish_checkout_fact(checkout_sales(summary, currency_exchange, keep_optionless))
+    return publish_checkout_fact(checkout_sales(summary, currency_exchange, keep_optionless, locale_aware))
 
 
-def fact_behavior(summary: DataFrame) -> DataFrame:
+def fact_behavior(summary: DataFrame, locale_aware: bool = False) -> DataFrame:
     """Option choices of every event type and cart line.
 
     Cart options come with their line's product, amount, currency and price
@@ -123,7 +130,7 @@ def fact_behavior(summary: DataFrame) -> DataFrame:
         F.col("opt.value_label").alias("value_label"),
         *[F.col(f"opt.{f}").alias(f) for f in wide_fields],
     )
-    rows = carts.unionByName(tops).withColumn("price", parse_price("price"))
+    rows = carts.unionByName(tops).withColumn("price", _price_reader(locale_aware)("price"))
     grains = rows.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency", "collection").agg(
         *[F.max(option_value(a)).alias(a) for a in PIVOT_ATTRIBUTES]
     )

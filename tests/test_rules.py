@@ -143,3 +143,11 @@ def test_reconcile_totals(spark, sf001):
         assert row.report_total == pytest.approx(report_total, abs=0.005)
         assert row.difference == pytest.approx(report_total - fact_total, abs=0.005)
     assert rows["sales_by_month"].difference == pytest.approx(0, abs=0.005)
+
+
+def test_locale_aware_facts(spark, worked_example):
+    summary, rates, _, _ = worked_example
+    fixed = sorted(r.price for r in facts.fact_checkout_success(summary, rates).collect())
+    aware = sorted(r.price for r in facts.fact_checkout_success(summary, rates, locale_aware=True).collect())
+    # Every price in the example is read the same way by both rules.
+    assert fixed == aware == [25.0, 50.0, 1000.0]
