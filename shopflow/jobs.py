@@ -404,11 +404,15 @@ def image_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog rows from the crawl records, written as JSON lines (replacing
-    the previous output) and read back under the catalog schema."""
+    """The crawl records of this run written as JSON lines, then flattened
+    into catalog rows, also written as JSON lines (both replacing earlier
+    output) and read back under the catalog schema."""
     extracted = cut_lineage(_extracted(spark, tables_dir))
     manifest = catalog.image_manifest(extracted, _table(spark, tables_dir, "image_fetches"))
-    rows = catalog.flatten_catalog(catalog.product_records(extracted, manifest))
+    records_path = _out(spark, tables_dir, "crawl_records_jsonl")
+    catalog.product_records(extracted, manifest).write.mode("overwrite").json(records_path)
+    records = spark.read.schema(catalog.RECORD_SCHEMA).json(records_path)
+    rows = catalog.flatten_catalog(records)
     path = _out(spark, tables_dir, "catalog_jsonl")
     rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(SCHEMAS["product"]).json(path)

@@ -10,6 +10,15 @@ from shopflow import jobs
 from tests import reference_catalog as ref
 
 
+def _as_id(value):
+    """An item id read as a 64-bit integer, None when it is not one."""
+    try:
+        number = int(str(value).strip())
+    except ValueError:
+        return None
+    return number if -2**63 <= number < 2**63 else None
+
+
 def _rows(spark, tables_dir, name):
     return spark.read.parquet(f"{tables_dir}/{name}.parquet").collect()
 
@@ -74,8 +83,8 @@ def test_pages(spark, tables, request):
             if img in ok:
                 want_manifest[(r.url, pid, n, img, f"downloaded_images/{pid}_{n}.jpg")] += 1
         for item in found:
-            want_catalog[(str(item.get("item_id")), item.get("item_name"))] += 1
+            want_catalog[(_as_id(item.get("item_id")), item.get("item_name"))] += 1
     got_manifest = Counter(tuple(r) for r in jobs.image_manifest(spark, tables_dir).collect())
     assert got_manifest == want_manifest
-    got_catalog = Counter((str(r.item_id), r.item_name) for r in jobs.flatten_catalog(spark, tables_dir).collect())
-    assert sum(got_catalog.values()) == sum(want_catalog.values())
+    got_catalog = Counter((r.item_id, r.item_name) for r in jobs.flatten_catalog(spark, tables_dir).collect())
+    assert got_catalog == want_catalog
