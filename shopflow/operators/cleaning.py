@@ -88,12 +88,15 @@ def drop_fields(df: DataFrame, fields: tuple[str, ...] = (ID_FIELD,)) -> DataFra
 def python_text(v: Column) -> Column:
     """A JSON value spelled as the original cleaning script spelled it: text
     as is, null as ``None``, booleans as ``True``/``False``, numbers and lists
-    as their JSON text."""
+    as their JSON text. VARIANT stores a fraction such as ``3.0`` as the
+    decimal 3, so a whole decimal of up to 18 digits gets its ``.0`` back
+    (longer ones are integers beyond 64 bits)."""
     t = _type_of(v)
     return (
         F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
         .when(t == "VOID", F.lit("None"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
+        .when(t.rlike(r"^DECIMAL\((1[0-8]|[1-9]),0\)$"), F.concat(F.to_json(v), F.lit(".0")))
         .otherwise(F.to_json(v))
     )
 

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from shopflow import jobs
+from shopflow.operators import cleaning
 from shopflow.sources import event_log
 from tests import reference_cleaning as ref
 
@@ -122,3 +123,15 @@ def test_log_files_round_trip(spark, sf001):
     want = event_log.ingest_counts(lines).collect()[0]
     got = event_log.ingest_counts(from_files).collect()[0]
     assert got == want
+
+
+def test_campaign_fields_spelled_as_python(spark):
+    # Made-up documents for the test.
+    docs = ['{"utm_source": 1.0, "utm_medium": 2.5}', '{"utm_source": 7, "utm_medium": true}',
+            '{"utm_source": null, "utm_medium": [1, "a"]}', '{"utm_source": {"a": 1}}', '{"x": 1}',
+            '{"utm_source": 12345678901234567890123}']
+    df = spark.createDataFrame(list(enumerate(docs)), "line_id bigint, line string")
+    got = {r.line_id: json.loads(r.doc) for r in
+           jobs._doc_text(cleaning.stringify_fields(event_log.read_event_lines(df))).collect()}
+    want = {i: ref.stringify(json.loads(d)) for i, d in enumerate(docs)}
+    assert got == want
