@@ -19,12 +19,18 @@ BLANK = "blank"
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
-# White space removed around a line: Unicode white space, as str.strip does.
-_EDGE_SPACE = r"^(?U)\s+|(?U)\s+$"
+# White space removed around a line: the characters Python's str.strip removes
+# (ASCII tab, line feed, vertical tab, form feed, carriage return, separators
+# 0x1C-0x1F, space, next line, no-break space and the Unicode space separators).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def trimmed(line: Column) -> Column:
-    return F.regexp_replace(line, _EDGE_SPACE, "")
+    return F.btrim(line, F.lit(WHITE_SPACE))
 
 
 def parse_text(text: Column) -> tuple[Column, Column]:
@@ -55,10 +61,21 @@ def classify_lines(event_lines: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """The rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    Written as an explode of a one-element (or NULL) array rather than a
+    filter: the optimizer would push a filter below the parsing projection and
+    parse every line twice, once to filter and once to project.
+    """
+    packed = F.explode(F.when(condition, F.array(F.struct(*columns))))
+    return df.select(packed.alias("_row")).select("_row.*")
+
+
 def read_event_lines(event_lines: DataFrame) -> DataFrame:
     """One row per kept line: ``line_id`` and ``doc``, the parsed object as a
     VARIANT."""
-    return classify_lines(event_lines).where(F.col("status") == KEPT).select("line_id", "doc")
+    return rows_where(classify_lines(event_lines), F.col("status") == KEPT, ["line_id", "doc"])
 
 
 def ingest_counts(event_lines: DataFrame) -> DataFrame:
@@ -76,17 +93,15 @@ def ingest_counts(event_lines: DataFrame) -> DataFrame:
 def rejected_event_lines(event_lines: DataFrame) -> DataFrame:
     """Lines that are neither blank nor a JSON object, unchanged, with the
     reason: ``malformed`` (not valid JSON) or ``not_object``."""
-    classified = classify_lines(event_lines)
-    return classified.where(F.col("status").isin(MALFORMED, NOT_OBJECT)).select(
-        "line_id", "line", F.col("status").alias("reason")
-    )
+    classified = classify_lines(event_lines).withColumnRenamed("status", "reason")
+    return rows_where(classified, F.col("reason").isin(MALFORMED, NOT_OBJECT), ["line_id", "line", "reason"])
 
 
 def kept_documents(event_lines: DataFrame) -> DataFrame:
     """``line_id`` and the trimmed text of every kept line, for steps that
     read the documents as JSON text."""
-    classified = classify_lines(event_lines)
-    return classified.where(F.col("status") == KEPT).select("line_id", trimmed(F.col("line")).alias("json"))
+    classified = classify_lines(event_lines).withColumn("json", trimmed(F.col("line")))
+    return rows_where(classified, F.col("status") == KEPT, ["line_id", "json"])
 
 
 def read_log_files(spark, path: str) -> DataFrame:
