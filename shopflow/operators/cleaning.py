@@ -154,15 +154,21 @@ def normalize_local_time(df: DataFrame, field: str = LOCAL_TIME_FIELD) -> DataFr
 
 
 def _empty_cart_options(field: str = OPTION_FIELD):
-    def fix_line(line: Column) -> Column:
-        m = _as_map(line)
+    # Each line is read as a map once (first transform) and edited from that
+    # (second transform): lambda bodies get no common-subexpression reuse.
+    def as_map(line: Column) -> Column:
+        return F.struct(line.alias("line"), _as_map(line).alias("m"))
+
+    def fix_line(entry: Column) -> Column:
+        m = entry["m"]
         opt = F.try_element_at(m, F.lit(field))
         needs_fix = m.isNotNull() & F.map_contains_key(m, field) & ~_is(opt, "ARRAY")
-        return F.when(needs_fix, _rebuild(_set(m, field, F.expr(_EMPTY_LIST)))).otherwise(line)
+        return F.when(needs_fix, _rebuild(_set(m, field, F.expr(_EMPTY_LIST)))).otherwise(entry["line"])
 
     def rewrite(v: Column) -> Column:
         lines = F.try_variant_get(v, "$", "array<variant>")
-        return F.when(lines.isNotNull(), F.to_variant_object(F.transform(lines, fix_line))).otherwise(v)
+        fixed = F.transform(F.transform(lines, as_map), fix_line)
+        return F.when(lines.isNotNull(), F.to_variant_object(fixed)).otherwise(v)
     return rewrite
 
 
@@ -237,12 +243,16 @@ def typed_events(cleaned: DataFrame) -> DataFrame:
     )
     lines = F.try_variant_get(field(CART_FIELD), "$", "array<variant>")
 
-    def typed_line(line: Column) -> Column:
-        s = F.try_variant_get(line, "$", cart_line)
+    def read_line(line: Column) -> Column:
+        # Cast each line once; the next transform reads the cast's fields.
+        return F.struct(line.alias("raw"), F.try_variant_get(line, "$", cart_line).alias("s"))
+
+    def typed_line(entry: Column) -> Column:
+        s = entry["s"]
         opts = F.try_variant_get(s["option"], "$", "array<variant>")
         return F.when(s.isNotNull(), F.struct(
-            _integer_only(F.try_variant_get(line, "$.product_id", "variant")).alias("product_id"),
-            _integer_only(F.try_variant_get(line, "$.amount", "variant")).alias("amount"),
+            _integer_only(F.try_variant_get(entry["raw"], "$.product_id", "variant")).alias("product_id"),
+            _integer_only(F.try_variant_get(entry["raw"], "$.amount", "variant")).alias("amount"),
             s["price"].alias("price"),
             s["currency"].alias("currency"),
             F.transform(opts, lambda o: F.try_variant_get(
@@ -265,5 +275,5 @@ def typed_events(cleaned: DataFrame) -> DataFrame:
         _text(field("utm_source")).alias("utm_source"),
         _text(field("utm_medium")).alias("utm_medium"),
         F.transform(options, lambda o: F.try_variant_get(o, "$", option_struct)).alias("option"),
-        F.transform(lines, typed_line).cast(CART_TYPE).alias("cart_products"),
+        F.transform(F.transform(lines, read_line), typed_line).cast(CART_TYPE).alias("cart_products"),
     )
