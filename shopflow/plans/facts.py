@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.alloys import conform_alloy
 from shopflow.functions.calendar import date_text, utc_date
 from shopflow.functions.keys import surrogate_key
-from shopflow.functions.prices import parse_price, parse_price_locale_aware
+from shopflow.functions.prices import PRICE_TYPE, parse_price, parse_price_locale_aware
 from shopflow.operators.currency import exact_total, with_usd_rate
 from shopflow.operators.options import PIVOT_ATTRIBUTES, cart_lines, option_value
 
@@ -110,7 +110,8 @@ def fact_behavior(summary: DataFrame, locale_aware: bool = False) -> DataFrame:
     """
     wide_fields = [field for _, field in PIVOT_ATTRIBUTES.values()]
     carts = cart_lines(summary).select(
-        "time_stamp", "ip", "product_id", "amount", "currency", "price", "collection",
+        "time_stamp", "ip", "product_id", "amount", "currency",
+        _price_reader(locale_aware)("price").alias("price"), "collection",
         F.explode("options").alias("opt"),
     ).select(
         "time_stamp", "ip", "product_id", "amount", "currency", "price", "collection",
@@ -124,13 +125,14 @@ def fact_behavior(summary: DataFrame, locale_aware: bool = False) -> DataFrame:
         "time_stamp", "ip", "product_id",
         F.lit(0).cast("bigint").alias("amount"),
         "currency",
-        F.lit("0.00").alias("price"),
+        # Top-level options carry the price text "0.00", which both rules read as 0.
+        F.lit(0).cast(PRICE_TYPE).alias("price"),
         "collection",
         F.col("opt.option_label").alias("option_label"),
         F.col("opt.value_label").alias("value_label"),
         *[F.col(f"opt.{f}").alias(f) for f in wide_fields],
     )
-    rows = carts.unionByName(tops).withColumn("price", _price_reader(locale_aware)("price"))
+    rows = carts.unionByName(tops)
     grains = rows.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency", "collection").agg(
         *[F.max(option_value(a)).alias(a) for a in PIVOT_ATTRIBUTES]
     )
