@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopflow.operators import cleaning
+from shopflow.session import cut_lineage
 from shopflow.sources import event_log
 from shopflow.sources.sinks import write_table
 
@@ -50,8 +51,10 @@ def export_jsonl(event_lines: DataFrame, path: str) -> DataFrame:
     written files (a semi-join on the text's hash, one build row per distinct
     document).
     """
-    docs = cleaning.clean_documents(event_log.read_event_lines(event_lines)).select(
-        "line_id", F.to_json("doc").alias("json"))
+    # Cleaned once and checkpointed: both the write and the returned rows
+    # read the checkpoint instead of parsing the log again.
+    docs = cut_lineage(cleaning.clean_documents(event_log.read_event_lines(event_lines)).select(
+        "line_id", F.to_json("doc").alias("json")))
     docs.select("json").write.mode("overwrite").text(path)
     written = docs.sparkSession.read.text(path).select(F.md5("value").alias("h")).distinct()
     return docs.join(written, F.md5(docs["json"]) == written["h"], "left_semi")
