@@ -88,3 +88,22 @@ def test_pages(spark, tables, request):
     assert got_manifest == want_manifest
     got_catalog = Counter((r.item_id, r.item_name) for r in jobs.flatten_catalog(spark, tables_dir).collect())
     assert got_catalog == want_catalog
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_ledger_laws(spark, tables, request):
+    tables_dir = request.getfixturevalue(tables)
+    old = _rows(spark, tables_dir, "crawl_ledger")
+    frontier = [tuple(r) for r in jobs.crawl_frontier(spark, tables_dir).collect()]
+    pages = [r for r in _rows(spark, tables_dir, "product_pages") if r.html is not None]
+    done = set()
+    for r in pages:
+        found, imgs = ref.items(r.html), ref.images(r.html)
+        if imgs is not None and (not found or "item_id" in found[0]):
+            done.add(r.url)
+    ledger = Counter(r.url for r in jobs.update_ledger(spark, tables_dir).collect())
+    want = Counter(r.url for r in old) + Counter(u[3] for u in frontier if u[3] in done)
+    assert ledger == want
+    resumed = [tuple(r) for r in jobs.resume_crawl_frontier(spark, tables_dir).collect()]
+    assert resumed == [u for u in frontier if u[3] not in done]
+    assert not {u[3] for u in resumed} & done
