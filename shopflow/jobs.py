@@ -385,7 +385,7 @@ def product_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_frontier(spark: SparkSession, tables_dir: str, start_index: int = 0) -> DataFrame:
     """Product pages still to crawl; ``start_index`` skips the first rows, as
-    a resumed run of the original crawler did."""
+    when a stopped crawl resumes part-way through its list."""
     frontier = catalog.crawl_frontier(_table(spark, tables_dir, "sitemaps"),
                                       _table(spark, tables_dir, "crawl_ledger"), start_index)
     return frontier.orderBy("index_url", "provider_pos", "pos")

@@ -86,7 +86,7 @@ def drop_fields(df: DataFrame, fields: tuple[str, ...] = (ID_FIELD,)) -> DataFra
 
 
 def python_text(v: Column) -> Column:
-    """A JSON value spelled as the original cleaning script spelled it: text
+    """A JSON value spelled as Python's ``str`` spells the parsed value: text
     as is, null as ``None``, booleans as ``True``/``False``, numbers and lists
     as their JSON text. VARIANT stores a fraction such as ``3.0`` as the
     decimal 3, so a whole decimal of up to 18 digits gets its ``.0`` back

@@ -73,8 +73,8 @@ def sales_by_month(sales: DataFrame, seconds_per_date: DataFrame | None = None)
     in the (NULL, NULL) group.
 
     Each sale counts once. Passing ``seconds_per_date`` (``sale_date``,
-    ``n_seconds``) reproduces the original warehouse, which joined the
-    second-grained time dimension on its date key and so counted each sale once
+    ``n_seconds``) reproduces the monthly figure obtained by joining the
+    second-grained time dimension on its date key, which counts each sale once
     per distinct event second of its day.
     """
     per_date = sales.groupBy("sale_date").agg(F.sum("total_price").alias("revenue"))
@@ -127,7 +127,7 @@ def sales_by_category(sales: DataFrame, products: DataFrame, categories: DataFra
     rows are ordered by revenue, highest first.
 
     By default an empty first level wins and matches no category, so that
-    revenue leaves the report, as in the original warehouse; ``skip_blank``
+    revenue leaves the report (the warehouse's established figure); ``skip_blank``
     falls through to the next level.
     """
     per_product = sales.groupBy("product_key").agg(F.sum("total_price").alias("revenue"))
