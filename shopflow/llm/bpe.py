@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
@@ -22,6 +23,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The characters that the normalisation turns into a space.
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
 # Encoded words a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -35,7 +39,7 @@ def byte_alphabet() -> list[str]:
 
 
 class BytePairs(dict):
-    """Token ids of words, worked out when first asked for."""
+    """Token ids of text without white space, worked out when first asked for."""
 
     def __init__(self, definition: str):
         super().__init__()
@@ -51,10 +55,11 @@ class BytePairs(dict):
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, text: str) -> list[int]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = found = self.merge([self.alphabet[b] for b in word.encode()])
+        found = [i for word in self.words.findall(text) for i in self.merge([self.alphabet[b] for b in word.encode()])]
+        self[text] = found
         return found
 
     def merge(self, symbols: list[str]) -> list[int]:
@@ -92,7 +97,7 @@ class BytePairs(dict):
             elif part:
                 # Sigma is lower-cased alike at the end of a word and within it.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found.extend(chain.from_iterable(map(self.__getitem__, self.words.findall(part))))
+                found.extend(chain.from_iterable(map(self.__getitem__, SPACES.split(part))))
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -131,7 +136,7 @@ def decoder(spark: SparkSession, vocabulary: str) -> Callable[[Column | str], Co
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         pairs = _loaded(shared.value)
-        return pa.array([pairs.decode(row.values.to_pylist()) if row.is_valid else "" for row in ids], pa.string())
+        return pa.array([pairs.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in ids], pa.string())
 
     return text
 
