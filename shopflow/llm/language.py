@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.sampling import bounded_sample, held_out
 from shopflow.llm.words import LETTERS, hash_words, mix, text_chunks
+from shopflow.session import cut_lineage
 
 UNKNOWN = "und"
 LONGEST = 5
@@ -156,7 +157,7 @@ def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     counts = bounded_sample(known, "id", sample_rows, "lang").select("lang", "text").mapInArrow(
         _counts(languages), "length long, key long, language long, n long")
     columns = [F.sum(F.when(F.col("language") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(len(languages))]
-    sums = counts.groupBy("length", "key").agg(F.sum("n").alias("n"), *columns)
+    sums = cut_lineage(counts.groupBy("length", "key").agg(F.sum("n").alias("n"), *columns))
     top = [sums.where(F.col("length") == k).orderBy(F.desc("n"), "key").limit(ENTRIES) for k in range(LONGEST + 1)]
     table = reduce(DataFrame.unionByName, top).toPandas()
     keys, weights = [], []
