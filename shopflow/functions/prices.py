@@ -1,8 +1,8 @@
 """Reading localised price text as exact decimal numbers.
 
-Prices are kept as ``DECIMAL(16,6)`` so that price x quantity x rate is exact
+Prices are kept as ``DECIMAL(22,6)`` so that price x quantity x rate is exact
 (see ``shopflow.operators.currency``); a price with more than six decimals is
-rounded half up to six.
+rounded half up to six, and one too large for the type ends the job.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(16,6)"
+PRICE_TYPE = "decimal(22,6)"
 
 # Text of a plain decimal number: ASCII digits, at least one, at most one dot.
 _PLAIN_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
@@ -40,7 +40,7 @@ def parse_price(text: Column | str) -> Column:
 
 
 def _cast_plain(cleaned: Column) -> Column:
-    return F.when(cleaned.rlike(_PLAIN_NUMBER), cleaned.try_cast(PRICE_TYPE))
+    return F.when(cleaned.rlike(_PLAIN_NUMBER), cleaned.cast(PRICE_TYPE))
 
 
 def parse_price_locale_aware(text: Column | str) -> Column:

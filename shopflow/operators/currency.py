@@ -8,26 +8,22 @@ from pyspark.sql import functions as F
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
 from shopflow.operators.options import cart_lines
 
-# Exact money arithmetic: DECIMAL(16,6) price x DECIMAL(6,0) quantity x
-# DECIMAL(14,10) rate fits DECIMAL(38,16) with no loss of scale. A quantity of a
-# million or more falls back to Spark's widest decimal product, which keeps at
-# least six decimals.
-QUANTITY_TYPE = "decimal(6,0)"
-WIDE_QUANTITY_TYPE = "decimal(19,0)"
 DEFAULT_RATE = 1
 
 
 def exact_total(price: Column, amount: Column, rate: Column | None = None) -> Column:
     """``round(price x amount [x rate], 2)``, half away from zero, as DECIMAL.
 
-    NULL when price or amount is NULL.
+    A DECIMAL(22,6) price times a DECIMAL(14,10) rate is exact. Times a quantity
+    it would need more digits than a decimal has, so the whole and the
+    fractional part of the price in dollars are multiplied apart, and only the
+    second is rounded. NULL when price or amount is NULL.
     """
-    narrow = price * amount.try_cast(QUANTITY_TYPE)
-    wide = price * amount.cast(WIDE_QUANTITY_TYPE)
-    if rate is not None:
-        narrow = narrow * rate
-        wide = wide * rate
-    return F.round(F.when(amount.try_cast(QUANTITY_TYPE).isNotNull(), narrow).otherwise(wide), 2)
+    each = (price if rate is None else price * rate).cast("decimal(37,16)")
+    whole = F.floor(each).cast("decimal(21,0)")
+    quantity = amount.cast("decimal(19,0)")
+    cents = F.round((each - whole).cast("decimal(17,16)") * quantity, 2)
+    return ((whole * quantity).cast("decimal(36,0)") + cents).cast("decimal(38,2)")
 
 
 def rates_lookup(currency_exchange: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ texts are those of Python's ``json`` module (``str``, ``int``, ``float``,
 ``bool``, ``NoneType``, ``list``; ``True``, ``1.5``, ``[2]``), which is how the
 shop's profile has always been reported.
 
-The walk is the one per-document step that needs Python's value printing, so
+Reading is the one per-document step that needs Python's value printing, so
 it runs in ``mapInPandas`` over Arrow batches, one partition at a time; every
 count is then a Spark aggregate whose partial stage runs before the shuffle.
 """
@@ -17,7 +17,8 @@ count is then a Spark aggregate whose partial stage runs before the shuffle.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,34 +29,40 @@ TYPE_NAMES = ["str", "int", "float", "bool", "NoneType", "list"]
 OCCURRENCE_SCHEMA = "line_id bigint, field string, type string, value string, in_list boolean"
 
 
-def walk(doc: dict) -> Iterator[tuple[str, str, str | None, bool]]:
-    """Yield (path, type, text, in_list) for every occurrence and list item of
-    one document."""
-    stack = [("", doc)]
-    while stack:
-        prefix, obj = stack.pop()
-        for key, value in obj.items():
-            path = f"{prefix}.{key}" if prefix else key
-            if isinstance(value, dict):
-                stack.append((path, value))
-            elif isinstance(value, list):
-                yield path, "list", None, False
-                for item in value:
-                    if isinstance(item, dict):
-                        stack.append((path, item))
-                    else:
-                        yield path, type(item).__name__, None if item is None else str(item), True
-            else:
-                yield path, type(value).__name__, None if value is None else str(value), False
-
-
-def _walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class Members(list):
+    """What a parsed object holds, at any depth: for each field or list item the
+    keys that lead to it, its type, its text and whether it is a list item. The
+    parser builds inner objects first, so each one only adds its own keys."""
+
+    def __init__(self, pairs: list[tuple]):
+        self.plain = dict(pairs)  # of repeated keys the last counts
+        super().__init__(((key, *keys), *rest) for key, value in self.plain.items() for keys, *rest in members(value))
+
+    def __repr__(self) -> str:
+        return repr(self.plain)
+
+
+def members(value) -> Iterable[tuple]:
+    """What a field with this value stands for, itself included."""
+    if isinstance(value, Members):
+        return value
+    if isinstance(value, list):
+        items = [members(x) if isinstance(x, Members) else [plain(x, True)] for x in value]
+        return [((), "list", None, False), *chain.from_iterable(items)]
+    return [plain(value, False)]
+
+
+def plain(value, in_list: bool) -> tuple:
+    # Half of a surrogate pair can't be stored as text and is spelled out.
+    text = None if value is None else str(value).encode("utf-8", "backslashreplace").decode()
+    return (), type(value).__name__, text, in_list
+
+
+def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    spelled = lambda keys: ".".join(keys).encode("utf-8", "backslashreplace").decode()
     for batch in batches:
-        rows = [
-            (line_id, *occurrence)
-            for line_id, text in zip(batch["line_id"], batch["json"])
-            for occurrence in walk(json.loads(text))
-        ]
+        rows = [(line_id, spelled(keys), *rest) for line_id, text in zip(batch["line_id"], batch["json"])
+                for keys, *rest in json.loads(text, object_pairs_hook=Members)]
         yield pd.DataFrame(rows, columns=["line_id", "field", "type", "value", "in_list"])
 
 
@@ -64,12 +71,12 @@ def flatten_paths(docs: DataFrame, json_col: str = "json") -> DataFrame:
 
     ``docs`` holds ``line_id`` and the document's JSON text in ``json_col``.
     """
-    return docs.select("line_id", F.col(json_col).alias("json")).mapInPandas(_walk_batches, OCCURRENCE_SCHEMA)
+    return docs.select("line_id", F.col(json_col).alias("json")).mapInPandas(_read_batches, OCCURRENCE_SCHEMA)
 
 
-# Ship the walk to Python workers by value, so executors need not have this
+# Ship this module to Python workers by value, so executors need not have this
 # package installed.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["walk"]))
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["members"]))
 
 
 def _occurrences(paths: DataFrame) -> DataFrame:
@@ -163,6 +170,4 @@ def export_profile(paths: DataFrame, folder: str) -> DataFrame:
     headed = report.withColumnRenamed("null_count", "Null Count").withColumnRenamed("distinct_count", "Distinct Count")
     headed.write.mode("overwrite").option("header", True).csv(f"{folder}/report_csv")
     headed.write.mode("overwrite").option("header", True).option("sep", "\t").csv(f"{folder}/report_tsv")
-    return report.sparkSession.read.option("header", True).schema(
-        ", ".join([f"`{c}` " + ("string" if c == "field" else "bigint") for c in headed.columns])
-    ).csv(f"{folder}/report_csv").toDF(*report.columns)
+    return report

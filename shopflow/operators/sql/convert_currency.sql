@@ -8,7 +8,7 @@ WITH lines AS (
                 ELSE regexp_replace(replace(replace(l.price, '''', ''), '.', ''), '[٫,]', '.', 'g') END AS c
     FROM lines WHERE l IS NOT NULL
 ), priced AS (
-    SELECT *, CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(16,6)) END AS p
+    SELECT *, CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(22,6)) END AS p
     FROM cleaned
 )
 SELECT time_stamp, ip, CAST(line_pos AS BIGINT) AS line_pos, product_id, CAST(p AS DOUBLE) AS price, amount, currency,

@@ -21,7 +21,7 @@ carts AS (
     FROM rows
 ), grains AS (
     SELECT time_stamp, ip, product_id,
-           CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(16,6)) END AS price,
+           CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(22,6)) END AS price,
            amount, currency, collection,
            max(CASE WHEN option_label = 'alloy' THEN value_label ELSE alloy END) AS alloy,
            max(CASE WHEN option_label = 'diamond' THEN value_label ELSE diamond END) AS diamond,

@@ -9,7 +9,7 @@ WITH lines AS (
     FROM lines WHERE l IS NOT NULL
 ), grains AS (
     SELECT time_stamp, ip, product_id,
-           CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(16,6)) END AS price,
+           CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(22,6)) END AS price,
            amount, currency,
            max(CASE WHEN o.option_label = 'alloy' THEN o.value_label END) AS alloy,
            max(CASE WHEN o.option_label = 'diamond' THEN o.value_label END) AS diamond

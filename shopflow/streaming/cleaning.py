@@ -23,10 +23,10 @@ def run_clean_event_log(spark: SparkSession, lines_dir: str, events_path: str, c
                         files_per_batch: int | None = None) -> DataFrame:
     """Process every raw-log file available under ``lines_dir`` (resuming
     from ``checkpoint``) and return all cleaned events written so far."""
-    reader = spark.readStream.schema(SCHEMAS["event_lines"]).option("pathGlobFilter", lines_glob)
+    reader = spark.readStream.schema(SCHEMAS["event_lines"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(lines_dir)
+    lines = reader.parquet(f"{lines_dir}/{lines_glob}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = event_log.classify_lines(batch).persist()

@@ -81,9 +81,7 @@ def run_sales_by_country(spark: SparkSession, summary_dir: str, currency_exchang
     """Process every summary file available under ``summary_dir`` (resuming
     from ``checkpoint``), keep the report at ``report_path`` current, and
     return the report."""
-    events = (spark.readStream.schema(SCHEMAS["summary"])
-              .option("pathGlobFilter", summary_glob)
-              .parquet(summary_dir))
+    events = spark.readStream.schema(SCHEMAS["summary"]).parquet(f"{summary_dir}/{summary_glob}")
     per_ip = revenue_per_ip(events, currency_exchange)
 
     def write_report(batch: DataFrame, batch_id: int) -> None:

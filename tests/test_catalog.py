@@ -38,14 +38,11 @@ def _product_urls(sitemaps):
 
 def _documents(sitemaps):
     docs = {}
-    for r in sitemaps:
-        if r.xml is None:
-            continue
+    distinct = {(r.url, r.xml): r for r in sitemaps if r.xml is not None}
+    for r in (distinct[key] for key in sorted(distinct)):
         root, found = ref.locs(r.xml)
-        # A URL fetched more than once keeps the document with the most locations.
-        if r.url not in docs or (len(found), root == "sitemapindex", found) > (
-                len(docs[r.url][1]), docs[r.url][0] == "sitemapindex", docs[r.url][1]):
-            docs[r.url] = (root, found)
+        before = docs.get(r.url, (root, []))
+        docs[r.url] = (root, before[1] + found)
     return docs
 
 

@@ -3,12 +3,15 @@ odd rows included, and a worked checkout-to-reports example."""
 
 from __future__ import annotations
 
+from decimal import Decimal, localcontext
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.functions.alloys import conform_alloy
 from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
+from shopflow.operators.currency import exact_total
 from shopflow.plans import dimensions, facts, reports
 from shopflow.sources.tables import SCHEMAS
 
@@ -151,3 +154,22 @@ def test_locale_aware_facts(spark, worked_example):
     aware = sorted(r.price for r in facts.fact_checkout_success(summary, rates, locale_aware=True).collect())
     # Every price in the example is read the same way by both rules.
     assert fixed == aware == [25.0, 50.0, 1000.0]
+
+
+def test_totals_to_the_cent(spark):
+    """Totals whose exact value lies close to half a cent, and very large ones."""
+    rows = [("951.33", 1, "1.0087719298"), ("0.5", 1, "0.01"), ("0.5", -1, "0.01"), ("12345678950", 10**12, "1.0087719298"), (None, 1, "1")]
+    df = spark.createDataFrame(rows, "p string, n bigint, r string").selectExpr("cast(p as decimal(22,6)) p", "n", "cast(r as decimal(14,10)) r")
+    got = [r.t for r in df.select(exact_total(F.col("p"), F.col("n"), F.col("r")).alias("t")).collect()]
+    cents = lambda p, n, r: (Decimal(p) * n * Decimal(r)).quantize(Decimal("0.01"), "ROUND_HALF_UP")
+    with localcontext(prec=60):
+        assert got == [None if p is None else cents(p, n, r) for p, n, r in rows]
+    assert got[0] == Decimal("959.67")
+
+
+def test_locations_of_unknown_places(spark):
+    # Made-up locations.
+    rows = [("1.1.1.1", "-", "-", "-", "-", "-"), ("2.2.2.2", "DE", "Germany", "Hesse", None, "60311"), ("2.2.2.2", "DE", "Germany", "Hesse", None, "60311")]
+    df = spark.createDataFrame(rows, "ip string, country_short string, country_long string, region string, city string, zipcode string")
+    got = dimensions.dim_location(df).collect()
+    assert len(got) == 2 and {r.country_long for r in got} == {"Unknown", "Germany"}
