@@ -30,8 +30,11 @@ def blocks_of(text: Column, size: int = BLOCK_CHARACTERS) -> Column:
 
 def _numbered(symbols: DataFrame, columns: list[str]) -> DataFrame:
     """Adds ``name``: the same number for rows with equal ``columns``, rising
-    with their sorted order. The numbers are stored before they are used."""
-    distinct = symbols.select(*columns).distinct().orderBy(*columns)
+    with their order by hash and content. Ranges are split by hash alone, so the
+    sample that Spark takes for this holds no text. The numbers are stored
+    before they are used."""
+    hashed = F.xxhash64(*columns)
+    distinct = symbols.select(*columns).distinct().repartitionByRange(hashed).sortWithinPartitions(hashed, *columns)
     return cut_lineage(distinct.withColumn("name", F.monotonically_increasing_id()))
 
 
