@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.sampling import bounded_sample
@@ -28,24 +28,44 @@ FEATURES = 1 << 14
 PASSES, RATE, SHRINK = 5, 0.5, 1e-5
 
 
-def votes(text: Column) -> dict[str, Column]:
-    """1 for good, 0 for bad, -1 for no vote."""
-    length = F.greatest(F.length(text), F.lit(1))
-    part = lambda characters: (length - F.length(F.translate(text, characters, ""))) / length
-    vote = lambda good, bad: F.when(good, 1).when(bad, 0).otherwise(-1)
-    symbols, spaces, capitals = part("#$%&*+<=>@[]^_`{|}~\\"), part(" \n\t"), part("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    lines = F.split(text, "\n")
-    repeated = 1 - F.size(F.array_distinct(lines)) / F.size(lines)
-    ends = part(".!?")
-    return {
-        "symbols": vote(symbols < 0.002, symbols > 0.03),
-        "spaces": vote((spaces > 0.1) & (spaces < 0.25), (spaces < 0.05) | (spaces > 0.4)),
-        "capitals": vote((capitals > 0.003) & (capitals < 0.06), capitals > 0.3),
-        "repeated_lines": vote((F.size(lines) > 3) & (repeated == 0), repeated > 0.3),
-        "sentence_ends": vote((ends > 0.002) & (ends < 0.04), (ends > 0.1) | ((ends == 0) & (length > 200))),
-        "digits": vote(F.lit(False), part("0123456789") > 0.2),
-        "length": vote(length > 600, length < 30),
-    }
+def _among(characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode()))
+
+
+RULES = ("symbols", "spaces", "capitals", "repeated_lines", "sentence_ends", "digits", "length")
+_KINDS = [_among("#$%&*+<=>@[]^_`{|}~\\"), _among(" \n\t"), _among("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _among(".!?"), _among("0123456789")]
+
+
+def votes(texts: pa.Array) -> np.ndarray:
+    """A row for each text and a column for each rule: 1 for good, 0 for bad, -1
+    for no vote. Shares are of the text's bytes."""
+    found = [np.empty((0, len(RULES)), dtype=int)]
+    vote = lambda good, bad: np.where(good, 1, np.where(bad, 0, -1))
+    for _, offsets, data in text_chunks(texts):
+        size = np.maximum(np.diff(offsets), 1)
+        before = [np.concatenate([[0], np.cumsum(kind[data])]) for kind in _KINDS]
+        symbols, spaces, capitals, ends, digits = ((n[offsets[1:]] - n[offsets[:-1]]) / size for n in before)
+        lines = [data[a:b].tobytes().split(b"\n") for a, b in zip(offsets[:-1], offsets[1:])]
+        n_lines = np.array([len(x) for x in lines])
+        repeated = 1 - np.array([len(set(x)) for x in lines]) / n_lines
+        found.append(np.stack([
+            vote(symbols < 0.002, symbols > 0.03),
+            vote((spaces > 0.1) & (spaces < 0.25), (spaces < 0.05) | (spaces > 0.4)),
+            vote((capitals > 0.003) & (capitals < 0.06), capitals > 0.3),
+            vote((n_lines > 3) & (repeated == 0), repeated > 0.3),
+            vote((ends > 0.002) & (ends < 0.04), (ends > 0.1) | ((ends == 0) & (size > 200))),
+            vote(False, digits > 0.2),
+            vote(size > 600, size < 30)], axis=1))
+    return np.concatenate(found)
+
+
+PLACES = 3 ** np.arange(len(RULES))
+
+
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's combination of votes as one number."""
+    for batch in batches:
+        yield pa.record_batch({"code": (votes(batch.column(0)) + 1) @ PLACES})
 
 
 def reliability(table: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,17 +131,17 @@ def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rules = votes(F.col("text"))
-    voted = texts.select("id", "text", *(vote.cast("int").alias(name) for name, vote in rules.items()))
-    counted = voted.groupBy(*rules).count().toPandas()  # at most 3 ** len(rules) rows
-    likely, _ = reliability(counted[list(rules)].to_numpy(int).reshape(-1, len(rules)), counted["count"].to_numpy(float))
-    combined = sum((F.lit(3**k) * (F.col(name) + 1) for k, name in enumerate(rules)), F.lit(0))
-    codes = (counted[list(rules)].to_numpy(int).reshape(-1, len(rules)) + 1) @ 3 ** np.arange(len(rules))
-    table = np.full(3 ** len(rules), 0.5)
-    table[codes] = likely
-    judged = voted.select("id", "text", F.get(F.lit(table.tolist()), combined).alias("likely"))
-
-    sample = bounded_sample(judged.where("id is not null"), "id", sample_rows)
+    counted = texts.select("text").mapInArrow(_codes, "code long").groupBy("code").count().toPandas()  # at most 3 ** len(RULES) rows
+    codes = counted["code"].to_numpy(int)
+    table = np.full(3 ** len(RULES), 0.5)
+    table[codes], _ = reliability(codes[:, None] // PLACES % 3 - 1, counted["count"].to_numpy(float))
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("likely", pa.array(table[(votes(batch.column(1)) + 1) @ PLACES]))
+
+    kind = documents.schema[id_col].dataType.simpleString()
+    sample = bounded_sample(texts.where("id is not null"), "id", sample_rows).mapInArrow(judged, f"id {kind}, text string, likely double")
     learned = (sample.withColumn("place", F.xxhash64(F.lit("order"), "id")).withColumn("model", F.lit(0))
                .groupBy("model").applyInPandas(_learn, "place long, weight double").toPandas())
     weights = np.zeros(FEATURES + 1)
@@ -129,15 +149,14 @@ def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = spark.sparkContext.broadcast(weights)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in judged(batches):
             for at, places, share, first in shapes(batch.column(1)):
                 total = np.concatenate([[0.0], np.cumsum(shared.value[places] * share)])
                 score = logistic(total[first[1:]] - total[first[:-1]] + shared.value[-1])
                 yield pa.record_batch([batch.column(0).slice(at, len(score)), score, score >= 0.5, batch.column(2).slice(at, len(score))],
                                       names=[id_col, "score", "kept", "likely"])
 
-    kind = documents.schema[id_col].dataType.simpleString()
-    return judged.mapInArrow(scores, f"`{id_col}` {kind}, score double, kept boolean, likely double")
+    return texts.mapInArrow(scores, f"`{id_col}` {kind}, score double, kept boolean, likely double")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
