@@ -13,9 +13,9 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 # The characters that the normalisation turns into a space.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# Python's own split takes these for white space too, the normalisation doesn't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
-# Encoded words a task remembers before it starts afresh.
+# Encoded words a Python worker remembers; it forgets those unused for longest.
 REMEMBERED_WORDS = 400_000
 
 
@@ -38,67 +40,76 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
 
 
-class BytePairs(dict):
-    """Token ids of text without white space, worked out when first asked for."""
+class BytePairs:
+    """Turns text into token ids and back. Ids travel as the bytes of 32-bit
+    integers, which join quickly and take little memory."""
 
     def __init__(self, definition: str):
-        super().__init__()
         definition = json.loads(definition)
         model = definition["model"]
-        self.suffix = model["end_of_word_suffix"] or ""
-        self.ids = model["vocab"]
-        self.pairs = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.alphabet = byte_alphabet()
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self.size = len(ids)
+        # The rank of a pair of neighbours, and the symbol that a rank makes.
+        self.ranks = {ids[left] * self.size + ids[right]: rank for rank, (left, right) in enumerate(model["merges"])}
+        self.merged = [ids[left + right] for left, right in model["merges"]]
+        self.first = [ids[c] for c in byte_alphabet()]
+        self.last = [ids[c + suffix] for c in byte_alphabet()]
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
-        self.strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
+        self.strings = {i: s for s, i in [*ids.items(), *self.special.items()]}
         split = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        # Words recur with other punctuation around them, so both are remembered.
+        self.word = lru_cache(REMEMBERED_WORDS)(self.merge)
+        self.piece = lru_cache(REMEMBERED_WORDS)(self.encode_piece)
 
-    def __missing__(self, text: str) -> list[int]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = [i for word in self.words.findall(text) for i in self.merge([self.alphabet[b] for b in word.encode()])]
-        self[text] = found
-        return found
-
-    def merge(self, symbols: list[str]) -> list[int]:
+    def merge(self, word: str) -> bytes:
         """Joins the neighbours with the best rank until no pair has one.
 
-        Symbols form a doubly linked list. The queue holds a pair as it was
-        when it was added; if either symbol has changed since, it is skipped.
+        Symbols form a doubly linked list. The queue holds ranks and places in
+        one number; an entry is skipped if its place has another pair by now.
         """
-        symbols[-1] += self.suffix
-        n, ranks = len(symbols), self.pairs
+        data = word.encode()
+        n, size, ranks = len(data), self.size, self.ranks
+        symbols = [self.first[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [(ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        queue = [ranks[pair] * n + i for i in range(n - 1) if (pair := symbols[i] * size + symbols[i + 1]) in ranks]
         heapq.heapify(queue)
         while queue:
-            _, i, (left, right) = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), n)
             j = after[i]
-            if symbols[i] != left or j >= n or symbols[j] != right:
+            if j >= n or ranks.get(symbols[i] * size + symbols[j]) != rank:
                 continue
-            symbols[i], symbols[j] = left + right, ""
+            symbols[i], symbols[j] = self.merged[rank], -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (pair := (symbols[i], symbols[k])) in ranks:
-                    heapq.heappush(queue, (ranks[pair], i, pair))
-            if (h := before[i]) >= 0 and (pair := (symbols[h], symbols[i])) in ranks:
-                heapq.heappush(queue, (ranks[pair], h, pair))
-        return [self.ids[s] for s in symbols if s]
-
-    def encode(self, text: str) -> list[int]:
-        parts = self.apart.split(text) if self.apart else [text]
-        found: list[int] = []
-        for k, part in enumerate(parts):
+                if (pair := symbols[i] * size + symbols[k]) in ranks:
+                    heapq.heappush(queue, ranks[pair] * n + i)
+            if (h := before[i]) >= 0 and (pair := symbols[h] * size + symbols[i]) in ranks:
+                heapq.heappush(queue, ranks[pair] * n + h)
+        return array("i", [s for s in symbols if s >= 0]).tobytes()
+
+    def encode_piece(self, text: str) -> bytes:
+        """Ids of text without white space."""
+        if text.isascii() and text.isalpha():
+            return self.word(text)
+        return b"".join(map(self.word, self.words.findall(text)))
+
+    def token_array(self, text: str) -> np.ndarray:
+        found: list[bytes] = []
+        for k, part in enumerate(self.apart.split(text) if self.apart else [text]):
             if k % 2:
-                found.append(self.special[part])
+                found.append(array("i", [self.special[part]]).tobytes())
             elif part:
                 # Sigma is lower-cased alike at the end of a word and within it.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found.extend(chain.from_iterable(map(self.__getitem__, SPACES.split(part))))
-        return found
+                found.extend(map(self.piece, SPACES.split(part) if SEPARATORS.search(part) else part.split()))
+        return np.frombuffer(b"".join(found), dtype=np.int32)
+
+    def encode(self, text: str) -> list[int]:
+        return self.token_array(text).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """Vocabulary strings, with a space between as the file names no decoder."""
@@ -122,7 +133,7 @@ def encoder(spark: SparkSession, vocabulary: str) -> Callable[[Column | str], Co
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         pairs = _loaded(shared.value)
-        rows = [np.array(pairs.encode(t.as_py() or ""), dtype=np.int32) for t in texts]
+        rows = [pairs.token_array(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
 
