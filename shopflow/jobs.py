@@ -20,7 +20,7 @@ from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
 from shopflow.operators import catalog, cleaning, currency, options, profiling
 from shopflow.operators.options import cart_lines
-from shopflow.plans import cleaning_job, crawl, dimensions, facts, reports, warehouse
+from shopflow.plans import cleaning_job, crawl, dimensions, facts, key_checks, reports, visitors, warehouse
 from shopflow.session import checkpoint_dir, cut_lineage, output_dir
 from shopflow.sources import event_log, tables
 from shopflow.sources.sinks import write_table
@@ -263,6 +263,44 @@ def reconcile_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reconcile_revenue_totals(sales, exact)
 
 
+def sales_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkout revenue by the last campaign before each purchase."""
+    return visitors.sales_by_campaign(_table(spark, tables_dir, "summary"),
+                                      _table(spark, tables_dir, "currency_exchange"))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, pause: int = visitors.LONGEST_PAUSE) -> DataFrame:
+    """Each visitor's visits, separated by more than ``pause`` seconds."""
+    return visitors.visitor_sessions(_table(spark, tables_dir, "summary"), pause)
+
+
+def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers, cart visitors and buyers of each product."""
+    return visitors.product_conversion(_table(spark, tables_dir, "summary"))
+
+
+def check_warehouse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose keys find no dimension row, or several."""
+    summary = _table(spark, tables_dir, "summary")
+    times = dimensions.dim_timestamp(summary)
+    shared = {
+        "location_key": (dimensions.dim_location(_table(spark, tables_dir, "location")), "location_key"),
+        "product_key": (dimensions.dim_product(summary, _table(spark, tables_dir, "product")), "product_id"),
+        "alloy_key": (dimensions.dim_alloy(summary), "alloy_key"),
+        "diamond_key": (dimensions.dim_diamond(summary), "diamond_key"),
+    }
+    behavior = {
+        "date_key": (times, "full_date"), **shared,
+        "pearl_key": (dimensions.dim_pearl(summary), "pearl_key"),
+        "stone_key": (dimensions.dim_stone(summary), "stone_key"),
+    }
+    checkout = {"date_key": (times, "date_key"), **shared}
+    return key_checks.check_keys(
+        {"fact_checkout_success": _sales(spark, tables_dir), "fact_behavior": facts.fact_behavior(summary)},
+        {("fact_checkout_success", key): found for key, found in checkout.items()}
+        | {("fact_behavior", key): found for key, found in behavior.items()})
+
+
 # ---- raw event log -----------------------------------------------------------
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,6 +456,12 @@ def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["product"]).json(path)
 
 
+def crawl_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the crawl has come for every listed product page."""
+    return crawl.crawl_status(_table(spark, tables_dir, "sitemaps"), _table(spark, tables_dir, "crawl_ledger"),
+                              _table(spark, tables_dir, "product_pages"))
+
+
 def _fresh_ledger(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A working copy of the ledger table under the output folder."""
     path = _out(spark, tables_dir, name)
@@ -461,6 +505,21 @@ def materialize_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            _out(spark, tables_dir, "warehouse"))
 
 
+def build_warehouse_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain: clean the event log, extract the catalog from fetched
+    pages and rebuild every warehouse table from both."""
+    sources = {
+        "summary": clean_event_log(spark, tables_dir),
+        "product": flatten_catalog(spark, tables_dir),
+        "location": _table(spark, tables_dir, "location"),
+        "currency_exchange": _table(spark, tables_dir, "currency_exchange"),
+    }
+    written = warehouse.write_warehouse(sources, _out(spark, tables_dir, "warehouse_from_raw"))
+    reported = {"rp_sale_by_country": "sales_by_country", "rp_sale_by_product": "sales_by_product",
+                "rp_sale_by_time": "sales_by_month", "rp_sale_by_category": "sales_by_category"}
+    return warehouse.table_totals({reported.get(name, name): table for name, table in written.items()})
+
+
 def refresh_checkout_fact_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the stored, date-partitioned checkout fact for every UTC date
     present in the current events (building the store first if there is

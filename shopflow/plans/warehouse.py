@@ -4,6 +4,7 @@ refresh of the checkout fact by UTC day."""
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +22,13 @@ REPORT_TABLES = ["rp_sale_by_category", "rp_sale_by_country", "rp_sale_by_produc
 DATE_COLUMN = "sale_date"
 
 
-def materialize_warehouse(sources: dict[str, DataFrame], root: str) -> DataFrame:
+def write_warehouse(sources: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Rebuild all thirteen transform tables under ``{root}/transform`` and
     the four reports under ``{root}/report``, replacing earlier output.
 
     Dimensions and facts are written first; reports then read the written
     fact and dimensions, so the fact is computed once for all four reports.
-    Returns one row per written table with its layer and row count.
+    Returns the written tables by name.
     """
     summary, product = sources["summary"], sources["product"]
     location, rates = sources["location"], sources["currency_exchange"]
@@ -59,12 +60,31 @@ def materialize_warehouse(sources: dict[str, DataFrame], root: str) -> DataFrame
     }
     for name, df in report_frames.items():
         written[name] = write_table(df, f"{root}/report/{name}")
-    spark = summary.sparkSession
+    return written
+
+
+def materialize_warehouse(sources: dict[str, DataFrame], root: str) -> DataFrame:
+    """Rebuild the warehouse (see ``write_warehouse``) and return one row per
+    written table with its layer and row count."""
+    written = write_warehouse(sources, root)
+    spark = sources["summary"].sparkSession
     rows = [(("report" if name.startswith("rp_") else "transform"), name, df.count())
             for name, df in sorted(written.items())]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def table_totals(written: dict[str, DataFrame]) -> DataFrame:
+    """Rows and money of each table: the exact sum of its ``total_price`` or
+    ``total_revenue``, NULL where it has neither."""
+    totals = []
+    for name, table in written.items():
+        money = [F.col(c).cast("decimal(38,2)") for c in table.columns if c in ("total_price", "total_revenue")]
+        total = F.coalesce(F.sum(money[0]), F.lit(0)) if money else F.lit(None)
+        totals.append(table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("double").alias("total"))
+                      .select(F.lit(name).alias("table_name"), "row_count", "total"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def store_checkout_fact(summary: DataFrame, rates: DataFrame, path: str) -> DataFrame:
     """Full build of the stored checkout fact, partitioned by UTC date."""
     dated = facts.publish_checkout_fact(facts.checkout_sales(summary, rates), carry=[DATE_COLUMN])

@@ -3,10 +3,10 @@
 Lines are parsed on the JVM into ``VARIANT`` values, so a field may hold any
 JSON type in any row. A line is kept when its trimmed text is one complete
 JSON object. ``try_parse_json`` alone ignores text after the first value, so
-the line is parsed once as ``[<line>,0]``: a complete value gives a list of
-exactly two elements, while a remainder after the value either breaks the
-parse, closes the list early (one element) or adds elements. Every step is a
-narrow projection, so reading never shuffles.
+the line is parsed once as ``[<line>,"<hash of line>"]``: only a complete value
+gives a list of two elements that ends with the hash, which no text can hold
+of itself. Of a repeated key the last value counts. Every step is a narrow
+projection, so reading never shuffles.
 """
 
 from __future__ import annotations
@@ -36,15 +36,23 @@ def trimmed(line: Column) -> Column:
 def parse_text(text: Column) -> tuple[Column, Column]:
     """Whether trimmed text is exactly one JSON value, and that value as a
     VARIANT (NULL when it is not)."""
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
-    valid = F.coalesce(F.array_size(wrapped) == 2, F.lit(False))
+    closed = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    wrapped = F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")
+    ends = F.try_variant_get(F.get(wrapped, 1), "$", "string") == F.md5(text)
+    valid = F.coalesce((F.array_size(wrapped) == 2) & ends, F.lit(False))
     return valid, F.when(valid, F.get(wrapped, 0))
 
 
+def accept_repeated_keys(df: DataFrame) -> None:
+    """Lets the session parse objects that repeat a key, as JSON allows."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def classify_lines(event_lines: DataFrame) -> DataFrame:
     """``line_id``, ``line``, ``doc`` (the parsed object, NULL unless kept)
     and ``status``: kept, blank, malformed or not_object. A valid value is an
     object exactly when its text starts with ``{``."""
+    accept_repeated_keys(event_lines)
     text = event_lines.select("line_id", "line", trimmed(F.col("line")).alias("text"))
     valid, value = parse_text(F.col("text"))
     parsed = text.select("line_id", "line", "text", valid.alias("valid"), value.alias("value"))

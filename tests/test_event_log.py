@@ -135,3 +135,12 @@ def test_campaign_fields_spelled_as_python(spark):
            jobs._doc_text(cleaning.stringify_fields(event_log.read_event_lines(df))).collect()}
     want = {i: ref.stringify(json.loads(d)) for i, d in enumerate(docs)}
     assert got == want
+
+
+def test_text_after_a_value_and_repeated_keys(spark):
+    # Lines made up to close the list that the parser wraps around them.
+    lines = ['{"a":1},5]', '{"a":1}]', '{"a":1},0', '{"a":1,"a":2}', '{"b":{"c":1,"c":[3]}}']
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    kept = event_log.read_event_lines(table).selectExpr("line_id", "to_json(doc) doc").collect()
+    assert {r.line_id: r.doc for r in kept} == {3: '{"a":2}', 4: '{"b":{"c":[3]}}'}
+    assert {r.reason for r in event_log.rejected_event_lines(table).collect()} == {"malformed"}
