@@ -8,19 +8,19 @@ under ``shopflow.session.output_dir`` and return what was written.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.alloys import conform_alloy
-from shopflow.functions.calendar import utc_date
 from shopflow.functions.keys import surrogate_key
 from shopflow.functions.prices import parse_price, parse_price_locale_aware
 from shopflow.operators import catalog, cleaning, currency, options, profiling
 from shopflow.operators.options import cart_lines
-from shopflow.plans import cleaning_job, crawl, dimensions, facts, key_checks, reports, visitors, warehouse
+from shopflow.plans import cleaning_job, crawl, daily_fact, dimensions, facts, key_checks, reports, visitors, warehouse
 from shopflow.session import checkpoint_dir, cut_lineage, output_dir
 from shopflow.sources import event_log, tables
 from shopflow.sources.sinks import write_table
@@ -242,7 +242,7 @@ def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_category_skip_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _sales_by_category(spark, tables_dir, skip_blank=True)
+    return _sales_by_category(spark, tables_dir, skip_blank=True).orderBy(F.col("total_revenue").desc())
 
 
 def reconcile_revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,16 +441,25 @@ def image_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.image_manifest(_extracted(spark, tables_dir), _table(spark, tables_dir, "image_fetches"))
 
 
+def extract_product_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data-layer items of each fetched page."""
+    return catalog.extract_product_items(_table(spark, tables_dir, "product_pages"))
+
+
+def product_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One crawl record per completed page, written as JSON lines (replacing
+    earlier output) and read back."""
+    records = catalog.product_records(cut_lineage(_extracted(spark, tables_dir)),
+                                      _table(spark, tables_dir, "image_fetches"))
+    path = _out(spark, tables_dir, "crawl_records_jsonl")
+    records.write.mode("overwrite").json(path)
+    return spark.read.schema(catalog.RECORD_SCHEMA).json(path)
+
+
 def flatten_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The crawl records of this run written as JSON lines, then flattened
-    into catalog rows, also written as JSON lines (both replacing earlier
-    output) and read back under the catalog schema."""
-    extracted = cut_lineage(_extracted(spark, tables_dir))
-    manifest = catalog.image_manifest(extracted, _table(spark, tables_dir, "image_fetches"))
-    records_path = _out(spark, tables_dir, "crawl_records_jsonl")
-    catalog.product_records(extracted, manifest).write.mode("overwrite").json(records_path)
-    records = spark.read.schema(catalog.RECORD_SCHEMA).json(records_path)
-    rows = catalog.flatten_catalog(records)
+    """The crawl records flattened into catalog rows, written as JSON lines
+    (replacing earlier output) and read back under the catalog schema."""
+    rows = catalog.flatten_catalog(product_records(spark, tables_dir))
     path = _out(spark, tables_dir, "catalog_jsonl")
     rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(SCHEMAS["product"]).json(path)
@@ -462,27 +471,19 @@ def crawl_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                               _table(spark, tables_dir, "product_pages"))
 
 
-def _fresh_ledger(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A working copy of the ledger table under the output folder."""
-    path = _out(spark, tables_dir, name)
-    _table(spark, tables_dir, "crawl_ledger").write.mode("overwrite").parquet(path)
-    return path
-
-
 def update_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processed-URL ledger after this run's completed pages are
-    appended."""
+    """The processed-URL ledger with this run's completed pages. They are
+    appended to a table of additions, which later runs read with the ledger."""
     return crawl.update_ledger(_table(spark, tables_dir, "sitemaps"), _table(spark, tables_dir, "product_pages"),
-                               _fresh_ledger(spark, tables_dir, "crawl_ledger_updated"))
+                               _table(spark, tables_dir, "crawl_ledger"),
+                               _out(spark, tables_dir, "crawl_ledger_additions"))
 
 
 def resume_crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After a run that recorded its completed pages, the pages a restart
     must still crawl."""
-    sitemaps = _table(spark, tables_dir, "sitemaps")
-    path = _fresh_ledger(spark, tables_dir, "crawl_ledger_resumed")
-    crawl.update_ledger(sitemaps, _table(spark, tables_dir, "product_pages"), path)
-    return crawl.resume_frontier(sitemaps, path).orderBy("index_url", "provider_pos", "pos")
+    frontier = catalog.crawl_frontier(_table(spark, tables_dir, "sitemaps"), update_ledger(spark, tables_dir))
+    return frontier.orderBy("index_url", "provider_pos", "pos")
 
 
 # ---- warehouse, incremental refresh and streams --------------------------------
@@ -520,21 +521,13 @@ def build_warehouse_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.table_totals({reported.get(name, name): table for name, table in written.items()})
 
 
-def refresh_checkout_fact_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the stored, date-partitioned checkout fact for every UTC date
-    present in the current events (building the store first if there is
-    none) and return the stored fact."""
-    summary = _table(spark, tables_dir, "summary")
-    rates = _table(spark, tables_dir, "currency_exchange")
-    path = _out(spark, tables_dir, "checkout_fact_by_day")
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        warehouse.store_checkout_fact(summary, rates, path)
-    dates = [r[0] for r in summary.select(utc_date("time_stamp").alias("d")).where("d is not null")
-             .distinct().collect()]
-    stored = warehouse.refresh_checkout_fact(summary, rates, path, dates)
-    return stored.select(*facts.FACT_CHECKOUT_COLUMNS)
+def refresh_checkout_fact_by_day(spark: SparkSession, tables_dir: str,
+                                 dates: Iterable[dt.date | None] | None = None) -> DataFrame:
+    """The stored checkout fact after a refresh of the UTC ``dates`` whose events
+    changed (None among them: events without a time), or of every date."""
+    return daily_fact.refresh_checkout_fact(
+        _table(spark, tables_dir, "summary"), _table(spark, tables_dir, "currency_exchange"),
+        _out(spark, tables_dir, "checkout_fact_by_day"), dates)
 
 
 def stream_sales_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,13 @@ def _value_dimension(values: DataFrame, value_col: str, key_col: str) -> DataFra
     return distinct.select(surrogate_key(value_col).alias(key_col), value_col)
 
 
+def option_choices(summary: DataFrame) -> DataFrame:
+    """The distinct combinations of options in events and their cart lines,
+    shaped like ``summary``: the option dimensions are the same over both."""
+    lines = F.transform("cart_products", lambda line: F.struct(line["option"].alias("option")))
+    return summary.select("option", lines.alias("cart_products")).distinct()
+
+
 def dim_alloy(summary: DataFrame) -> DataFrame:
     """Every conformed alloy name seen in event or cart options.
 

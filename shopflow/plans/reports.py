@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import cut_lineage
+
 PRODUCT_CATEGORY_COLUMNS = ["product_category"] + [f"product_category_{i}" for i in range(2, 7)]
 
 
@@ -23,6 +25,20 @@ def _rank_by_revenue(partition_by: list[str] | None = None) -> F.Column:
     return F.rank().over(window).cast("bigint")
 
 
+def _with_revenue_rank(report: DataFrame) -> DataFrame:
+    """Adds ``revenue_rank`` to a report of any length: ranks are counted within
+    ranges of revenue, and each range starts after the rows of those before it.
+    Equal revenues always share a range."""
+    by_revenue = F.col("total_revenue").desc_nulls_last()
+    ranges = cut_lineage(report.repartitionByRange(by_revenue).withColumn("range", F.spark_partition_id()))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = F.rank().over(Window.partitionBy("range").orderBy(by_revenue))
+    return ranges.withColumn("within", within).join(starts, "range").select(
+        *report.columns, (F.col("start") + F.col("within")).cast("bigint").alias("revenue_rank"))
+
+
 def _revenue_per_key(sales: DataFrame, key: str) -> DataFrame:
     return sales.groupBy(key).agg(
         F.sum("total_price").alias("revenue"),
@@ -60,12 +76,7 @@ def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("product_key").isNotNull(), F.col("lines")).otherwise(F.lit(0)))
         .cast("bigint").alias("products_sold"),
     )
-    return per_name.select(
-        "product_name",
-        F.col("total_revenue").cast("double").alias("total_revenue"),
-        "products_sold",
-        _rank_by_revenue().alias("revenue_rank"),
-    )
+    return _with_revenue_rank(per_name).withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
 def sales_by_month(sales: DataFrame, seconds_per_date: DataFrame | None = None) -> DataFrame:
@@ -140,7 +151,7 @@ def sales_by_category(sales: DataFrame, products: DataFrame, categories: DataFra
     return report.select(
         "category_id", "category_name",
         F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("total_revenue"),
-    ).orderBy(F.col("total_revenue").desc())
+    )
 
 
 def report_total(report: DataFrame, name: str) -> DataFrame:

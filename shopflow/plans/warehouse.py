@@ -1,15 +1,12 @@
-"""Writing the warehouse: a full rebuild of every table, and an incremental
-refresh of the checkout fact by UTC day."""
+"""Writing the warehouse: a full rebuild of every table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.calendar import utc_date
 from shopflow.plans import dimensions, facts, reports
 from shopflow.sources.sinks import write_table
 
@@ -19,8 +16,6 @@ TRANSFORM_TABLES = [
 ]
 REPORT_TABLES = ["rp_sale_by_category", "rp_sale_by_country", "rp_sale_by_product", "rp_sale_by_time"]
 
-DATE_COLUMN = "sale_date"
-
 
 def write_warehouse(sources: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Rebuild all thirteen transform tables under ``{root}/transform`` and
@@ -28,21 +23,23 @@ def write_warehouse(sources: dict[str, DataFrame], root: str) -> dict[str, DataF
 
     Dimensions and facts are written first; reports then read the written
     fact and dimensions, so the fact is computed once for all four reports.
-    Returns the written tables by name.
+    The option dimensions read the distinct choices of options, stored first,
+    instead of all events. Returns the written tables by name.
     """
     summary, product = sources["summary"], sources["product"]
     location, rates = sources["location"], sources["currency_exchange"]
+    choices = write_table(dimensions.option_choices(summary), f"{root}/transform/_option_choices")
     built = {
-        "dim_alloy": dimensions.dim_alloy(summary),
+        "dim_alloy": dimensions.dim_alloy(choices),
         "dim_category": dimensions.dim_category(product),
-        "dim_collection": dimensions.dim_collection(summary),
-        "dim_diamond": dimensions.dim_diamond(summary),
+        "dim_collection": dimensions.dim_collection(choices),
+        "dim_diamond": dimensions.dim_diamond(choices),
         "dim_location": dimensions.dim_location(location),
-        "dim_pearl": dimensions.dim_pearl(summary),
+        "dim_pearl": dimensions.dim_pearl(choices),
         "dim_product": dimensions.dim_product(summary, product),
-        "dim_quality": dimensions.dim_quality(summary),
-        "dim_shape": dimensions.dim_shape(summary),
-        "dim_stone": dimensions.dim_stone(summary),
+        "dim_quality": dimensions.dim_quality(choices),
+        "dim_shape": dimensions.dim_shape(choices),
+        "dim_stone": dimensions.dim_stone(choices),
         "dim_timestamp": dimensions.dim_timestamp(summary),
         "fact_behavior": facts.fact_behavior(summary),
     }
@@ -66,11 +63,13 @@ def write_warehouse(sources: dict[str, DataFrame], root: str) -> dict[str, DataF
 def materialize_warehouse(sources: dict[str, DataFrame], root: str) -> DataFrame:
     """Rebuild the warehouse (see ``write_warehouse``) and return one row per
     written table with its layer and row count."""
-    written = write_warehouse(sources, root)
-    spark = sources["summary"].sparkSession
-    rows = [(("report" if name.startswith("rp_") else "transform"), name, df.count())
-            for name, df in sorted(written.items())]
-    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    counts = [
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit("report" if name in REPORT_TABLES else "transform").alias("layer"),
+            F.lit(name).alias("table_name"), "row_count")
+        for name, table in sorted(write_warehouse(sources, root).items())
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def table_totals(written: dict[str, DataFrame]) -> DataFrame:
@@ -83,27 +82,3 @@ def table_totals(written: dict[str, DataFrame]) -> DataFrame:
         totals.append(table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("double").alias("total"))
                       .select(F.lit(name).alias("table_name"), "row_count", "total"))
     return reduce(DataFrame.unionByName, totals)
-
-
-def store_checkout_fact(summary: DataFrame, rates: DataFrame, path: str) -> DataFrame:
-    """Full build of the stored checkout fact, partitioned by UTC date."""
-    dated = facts.publish_checkout_fact(facts.checkout_sales(summary, rates), carry=[DATE_COLUMN])
-    return write_table(dated, path, partition_by=[DATE_COLUMN])
-
-
-def refresh_checkout_fact(summary: DataFrame, rates: DataFrame, path: str, dates: Iterable) -> DataFrame:
-    """Rebuild only the given UTC dates of the stored checkout fact.
-
-    The events of those dates are selected (a filter on the event date, which
-    prunes the scan when the summary is partitioned by date), their fact rows
-    computed, and written with dynamic partition overwrite: only the refreshed
-    dates' partitions are replaced, each in one job commit, and other dates
-    are untouched. Refreshing the same dates twice changes nothing.
-    """
-    spark = summary.sparkSession
-    wanted = spark.createDataFrame([(d,) for d in dates], f"{DATE_COLUMN} date")
-    stamped = summary.withColumn(DATE_COLUMN, utc_date("time_stamp"))
-    changed = stamped.join(F.broadcast(wanted), DATE_COLUMN, "left_semi")
-    rows = facts.publish_checkout_fact(facts.checkout_sales(changed, rates), carry=[DATE_COLUMN])
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COLUMN).parquet(path)
-    return spark.read.parquet(path)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from shopflow import jobs
+from shopflow.operators import catalog
+from shopflow.plans import crawl
 from tests import reference_catalog as ref
 
 
@@ -80,10 +85,11 @@ def test_pages(spark, tables, request):
             if img in ok:
                 want_manifest[(r.url, pid, n, img, f"downloaded_images/{pid}_{n}.jpg")] += 1
         for item in found:
-            want_catalog[(_as_id(item.get("item_id")), item.get("item_name"))] += 1
+            want_catalog[(_as_id(item.get("item_id")), *(item.get(field) for field in catalog.ITEM_FIELDS[1:]))] += 1
     got_manifest = Counter(tuple(r) for r in jobs.image_manifest(spark, tables_dir).collect())
     assert got_manifest == want_manifest
-    got_catalog = Counter((r.item_id, r.item_name) for r in jobs.flatten_catalog(spark, tables_dir).collect())
+    got_catalog = Counter(tuple(r[field] for field in catalog.ITEM_FIELDS)
+                          for r in jobs.flatten_catalog(spark, tables_dir).collect())
     assert got_catalog == want_catalog
 
 
@@ -104,3 +110,58 @@ def test_ledger_laws(spark, tables, request):
     resumed = [tuple(r) for r in jobs.resume_crawl_frontier(spark, tables_dir).collect()]
     assert resumed == [u for u in frontier if u[3] not in done]
     assert not {u[3] for u in resumed} & done
+
+
+def test_ledger_is_only_appended_to(spark, sf001):
+    sitemaps, pages, ledger = (spark.read.parquet(f"{sf001}/{name}.parquet")
+                               for name in ("sitemaps", "product_pages", "crawl_ledger"))
+    path = Path(tempfile.mkdtemp(prefix="ledger-")) / "additions"
+    files = lambda: {file.name: file.stat().st_mtime_ns for file in path.glob("*.parquet")}
+    first = Counter(crawl.update_ledger(sitemaps, pages, ledger, str(path)).collect())
+    written = files()
+    assert first - Counter(ledger.select("url").collect())
+    assert Counter(crawl.update_ledger(sitemaps, pages, ledger, str(path)).collect()) == first
+    assert files() == written
+
+
+# Made-up sitemaps, most of them faulty, and the locations to read from them.
+SITEMAPS = {
+    "<urlset><url><loc>a</loc></url><url><loc>b</url><url><loc>c</loc></url></urlset>": ["a"],
+    "<urlset><!-- <url><loc>a</loc></url> --><url><loc>b</loc></url></urlset>": ["b"],
+    "<urlset><url><loc> caf&#233;?a=1&amp;b=&#x32; </loc></url></urlset>": ["caf\u00e9?a=1&b=2"],
+    "<urlset><url><loc><![CDATA[a&b]]></loc></url></urlset>": ["a&b"],
+    "<urlset><url><loc >a</loc ></url><url><image:loc>b</image:loc></url></urlset>": ["a"],
+    "<urlset><url><x><loc>a</loc></x></url><loc>b</loc></urlset>": [],
+    "<urlset><url><loc>a</loc></url><url><loc>b": ["a"],
+    "<html><url><loc>a</loc></url></html>": [],
+    "no markup": [],
+    "": [],
+}
+
+
+def test_faulty_sitemaps(spark):
+    table = spark.createDataFrame([(str(i), xml) for i, xml in enumerate(SITEMAPS)] + [("none", None)],
+                                  "url string, xml string")
+    got = {r.url: r.locs for r in catalog.sitemap_documents(table).collect()}
+    assert got == {str(i): locs for i, locs in enumerate(SITEMAPS.values())}
+
+
+def _page(item_id, images):
+    """A made-up product page with one item and a list of images."""
+    layer = {"*": {"enhancedDataLayer": {"data": [{"ecommerce": {"items": [{"item_id": item_id}]}}]}}}
+    linked = "<script type='application/ld+json'>{}</script>"
+    return (f"<script type='text/x-magento-init'>{json.dumps(layer)}</script>"
+            "<script type='text/x-magento-init'>{\"*\": {\"enhancedDataLayer\": {\"data\": [{}]}}} x</script>"
+            + linked * 2 + linked.replace("{}", json.dumps({"image": images})))
+
+
+def test_page_fetched_twice(spark):
+    pages = spark.createDataFrame([("u", _page("1", ["a", "b"])), ("u", _page("2", ["b", "c"])), ("v", _page("3", []))],
+                                  "url string, html string")
+    fetches = spark.createDataFrame([("a", True), ("b", False), ("b", True), ("c", None)], "image_url string, ok boolean")
+    records = catalog.product_records(catalog.extract_pages(pages), fetches, "f").collect()
+    assert sorted((r.url, r.product_id, r.extracted_data, r.downloaded_img_paths) for r in records) == [
+        ("u", "1", [{"item_id": "1"}], ["f/1_1.jpg", "f/1_2.jpg"]), ("u", "2", [{"item_id": "2"}], ["f/2_1.jpg"]),
+        ("v", "3", [{"item_id": "3"}], [])]
+    items = catalog.extract_product_items(pages).collect()
+    assert sorted((r.url, r["items"][0]["item_id"]) for r in items) == [("u", "1"), ("u", "2"), ("v", "3")]

@@ -4,6 +4,7 @@ full warehouse rebuild."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopflow import jobs
-from shopflow.plans import warehouse
+from shopflow.plans import daily_fact, dimensions, facts
 from shopflow.sources.tables import read_table
 from shopflow.streaming import cleaning as cleaning_stream
 from shopflow.streaming import sales as sales_stream
@@ -79,23 +80,37 @@ def test_stream_clean_restart_matches_batch(spark, tables, request):
     assert counts["sum(blank_records)"] == batch_counts.blank_records
 
 
+def _fact(summary, rates):
+    return rows_of_spark(facts.fact_checkout_success(summary, rates))
+
+
 def test_refresh_by_day(spark, sf001):
     summary = read_table(spark, sf001, "summary")
     rates = read_table(spark, sf001, "currency_exchange")
     path = tempfile.mkdtemp(prefix="fact-by-day-") + "/fact"
     # An earlier run saw only the events up to 2019-11-01.
     earlier = summary.where("time_stamp < 1572566400 or time_stamp is null")
-    warehouse.store_checkout_fact(earlier, rates, path)
-    later_dates = [r[0] for r in summary.where("time_stamp >= 1572566400")
-                   .selectExpr("date_from_unix_date(cast(floor(time_stamp / 86400) as int)) d").distinct().collect()]
-    want = rows_of_spark(jobs.fact_checkout_success(spark, sf001))
-    cols = ["date_key", "location_key", "product_key", "alloy_key", "diamond_key", "price", "amount", "currency",
-            "exchange_rate_to_usd", "total_price"]
-    stored = warehouse.refresh_checkout_fact(summary, rates, path, later_dates).select(*cols)
-    # Rows with no event time were stored by the earlier run and are untouched.
-    assert rows_of_spark(stored) == want
-    again = warehouse.refresh_checkout_fact(summary, rates, path, later_dates).select(*cols)
-    assert rows_of_spark(again) == want
+    assert rows_of_spark(daily_fact.refresh_checkout_fact(earlier, rates, path)) == _fact(earlier, rates)
+    november = [dt.date(2019, 11, day) for day in range(1, 31)] + [dt.date(2019, 12, 1)]
+    for _ in range(2):
+        stored = daily_fact.refresh_checkout_fact(summary, rates, path, november)
+        assert rows_of_spark(stored) == _fact(summary, rates)
+
+
+def test_refresh_removes_vanished_sales(spark, sf001):
+    summary = read_table(spark, sf001, "summary")
+    rates = read_table(spark, sf001, "currency_exchange")
+    path = tempfile.mkdtemp(prefix="fact-by-day-") + "/fact"
+    daily_fact.refresh_checkout_fact(summary, rates, path)
+    day = dt.date(2019, 10, 9)
+    left = summary.where(~daily_fact.on_dates([day, None]))
+    assert _fact(left, rates) != _fact(summary, rates)
+    # Events without a time have changed too, but only the day is refreshed at first.
+    undated = summary.where("time_stamp is null")
+    stored = daily_fact.refresh_checkout_fact(left, rates, path, [day])
+    assert rows_of_spark(stored) == _fact(left.union(undated), rates)
+    assert rows_of_spark(daily_fact.refresh_checkout_fact(left, rates, path, [None])) == _fact(left, rates)
+    assert rows_of_spark(daily_fact.refresh_checkout_fact(left.limit(0), rates, path)) == {}
 
 
 def test_materialize_warehouse(spark, sf001):
@@ -106,3 +121,12 @@ def test_materialize_warehouse(spark, sf001):
     assert listed["fact_checkout_success"].row_count == jobs.fact_checkout_success(spark, sf001).count()
     sources = {r.table_name: r.row_count for r in jobs.load_sources(spark, sf001).collect()}
     assert sources["summary"] == read_table(spark, sf001, "summary").count()
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_option_choices_give_the_same_dimensions(spark, tables, request):
+    summary = read_table(spark, request.getfixturevalue(tables), "summary")
+    choices = dimensions.option_choices(summary)
+    for build in (dimensions.dim_alloy, dimensions.dim_diamond, dimensions.dim_pearl, dimensions.dim_stone,
+                  dimensions.dim_shape, dimensions.dim_quality, dimensions.dim_collection):
+        assert rows_of_spark(build(choices)) == rows_of_spark(build(summary))
