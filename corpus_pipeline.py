@@ -1,46 +1,63 @@
 """Turns raw documents into packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns those it
-keeps, with the same columns; the last returns the packed sequences. Rows
-without an id can't be matched with a decision and stay.
+keeps, with the same columns; the last returns the packed sequences. Each row is
+decided for itself, also if its id is missing or repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shopflow.llm import exact_duplicates, language, near_duplicates, packing, toxicity
-from shopflow.session import checkpoint_dir
+from shopflow.session import checkpoint_dir, cut_lineage
 
 # A language is trusted if it has this share of the likelihood.
 LEAST_CERTAINTY = 0.5
+ROW = "_row_key"
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds a number that only one row has, rising with ``doc_id``: the id itself
+    if every row has its own, else the place in their order, rows without an id
+    last. Places are stored with the rows, as another run could deal them anew."""
+    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is null or n > 1")
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and unclear.isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return cut_lineage(ordered.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the model learned from ``labels`` doesn't take for toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return without(docs, toxicity.fit(docs, labels).score(docs).where("score >= 0.5"))
+    rows = with_row_key(docs)
+    return without(rows, toxicity.fit(rows, labels).score(rows, ROW).where("score >= 0.5"))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the model can tell."""
-    predicted = language.fit(docs).predict(docs)
-    return without(docs, predicted.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY)))
+    rows = with_row_key(docs)
+    predicted = language.fit(rows).predict(rows, ROW)
+    return without(rows, predicted.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the least id."""
-    return without(docs, exact_duplicates.exact_duplicates(docs).where("doc_id != keep_id"))
+    rows = with_row_key(docs)
+    return without(rows, exact_duplicates.exact_duplicates(rows, ROW).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of similar texts, the one with the least id."""
-    return without(docs, near_duplicates.jaccard_join(docs).where("doc_id != component_id"))
+    rows = with_row_key(docs)
+    return without(rows, near_duplicates.jaccard_join(rows, ROW).where(F.col(ROW) != F.col("component_id")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

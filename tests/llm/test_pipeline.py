@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -16,3 +18,26 @@ def test_stages_keep_clean_documents(spark):
         assert before.count() >= kept.count() > 0.7 * before.count(), name
     packed = corpus_pipeline.pack(spark, kept, folder)
     assert packed.selectExpr("explode(pieces) p").selectExpr("p.id").distinct().count() == kept.count()
+
+
+def test_rows_with_repeated_or_missing_ids(spark):
+    """Made-up rows: a table loaded twice, and texts without an id."""
+    a, b, c = ("one two three four five six seven eight " + x for x in ("nine", "nine ten", "nine ten eleven"))
+    rows = [(2, a), (2, a), (None, a), (1, "other"), (1, "words"), (None, "more"), (None, "more"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [
+        (2, a), (1, "other"), (1, "words"), (None, "more"), (None, None)]))
+    docs = spark.createDataFrame([(3, b), (3, c), (None, a), (None, b), (2, c), (5, "other")], docs.schema)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(2, c), (5, "other")]
+
+
+def test_toxic_texts_without_an_id_are_dropped(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, folder)
+    dropped = docs.join(kept, "doc_id", "left_anti")
+    assert dropped.count() > 0
+    nameless = dropped.withColumn("doc_id", F.lit(None).cast("long")).select(docs.columns)
+    assert corpus_pipeline.drop_toxic(spark, docs.unionByName(nameless), folder).where("doc_id is null").count() == 0
