@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays of 64-bit hashes.
 
 A word is a run of bytes other than space and ``\\t \\n \\v \\f \\r``, or of letters
-only, with A-Z lower-cased. Hashing works on the UTF-8 bytes of an Arrow column, so a task
+(and digits) only, with A-Z lower-cased. Hashing works on the UTF-8 bytes of an Arrow column, so a task
 spends a few nanoseconds on each byte and never builds a Python string per word.
 """
 
@@ -16,11 +16,12 @@ import pyarrow as pa
 # Bytes of text hashed at once. Working memory is some forty times this.
 CHUNK_BYTES = 1 << 21
 
-# Bytes that words may consist of: all but white space, or letters only. Bytes
-# of characters beyond ASCII count as letters.
+# Bytes that words may consist of: all but white space, letters only, or letters
+# and digits. Bytes of characters beyond ASCII count as letters.
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
+LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)[_LOWER]
