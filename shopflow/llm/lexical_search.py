@@ -3,9 +3,10 @@
 A document is a sparse vector over the terms of the queries, which grows with how
 often it holds a term and shrinks with its length; a query is a vector of term
 weights, and a document's score is the inner product of the two. Each task builds
-ball trees over its documents: every node has a centre and a radius, and no
-document below it can score more than the query's product with the centre plus
-the query's length times the radius. Nodes are opened from the highest bound
+ball trees over its documents: every node has a centre and, for each group of terms
+that stand in the same query, a radius. No document below it can score more than
+the query's product with the centre plus, for each group, the query's length in
+it times the radius. Nodes are opened from the highest bound
 down, for all queries at once, and a node is passed over by each query that has
 enough documents above its bound. Leaves are scored in whole numbers. Bounds are
 rounded up, so the result is that of scoring every document.
@@ -38,7 +39,7 @@ TREE_CELLS = 1 << 22
 LEAF_ROWS = 64
 # A term's value in a document stays below this.
 MOST_VALUE = 10**6
-# Share by which sums of squares may be off, with room to spare.
+# Share by which bounds may be off through rounding, with room to spare.
 ROUNDING = 1e-9
 # Parts that an item's best documents are ranked in before they meet.
 PARTS = 64
@@ -47,10 +48,12 @@ PARTS = 64
 @dataclass
 class Tree:
     """Nodes of a ball tree. The documents of node ``k`` are ``points[first[k]:
-    last[k]]``; ``children[k]`` is the first of two, or 0 for a leaf."""
+    last[k]]``, its radii are those of the groups of columns that start at
+    ``groups``, and ``children[k]`` is the first of two, or 0 for a leaf."""
 
     points: np.ndarray
     ids: np.ndarray
+    groups: np.ndarray
     centres: np.ndarray
     radii: np.ndarray
     first: list[int]
@@ -58,32 +61,29 @@ class Tree:
     children: list[int]
 
 
-def ball_tree(points: np.ndarray, ids: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Tree:
+def ball_tree(points: np.ndarray, ids: np.ndarray, groups: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Tree:
     """Halves the documents again and again along the line between two that lie
     far apart, until few or only equal ones are left."""
     points, ids = points.copy(), ids.copy()
-    squares = (points**2).sum(axis=1)
     first, last, children, centres, radii = [0], [len(points)], [], [], []
     while (node := len(children)) < len(first):
         a, b = first[node], last[node]
         own, centre = points[a:b], points[a:b].mean(axis=0)
-        apart = squares[a:b] + centre @ centre - 2 * (own @ centre)
+        apart = np.add.reduceat((own - centre) ** 2, groups, axis=1)
         centres.append(centre)
-        slack = ROUNDING * squares[a:b].max()
-        radii.append(math.sqrt(max(0.0, apart.max()) + slack))
-        if b - a <= leaf_rows or apart.max() <= slack:
+        radii.append(np.sqrt(apart.max(axis=0)))
+        if b - a <= leaf_rows or (own == own[0]).all():
             children.append(0)
             continue
-        far = own[apart.argmax()]
-        farther = own[(squares[a:b] - 2 * (own @ far)).argmax()]
+        far = own[apart.sum(axis=1).argmax()]
+        farther = own[((own**2).sum(axis=1) - 2 * (own @ far)).argmax()]
         order = np.argsort(own @ (farther - far), kind="stable")
-        for values in (points, ids, squares):
-            values[a:b] = values[a:b][order]
+        points[a:b], ids[a:b] = own[order], ids[a:b][order]
         middle = (a + b) // 2
         children.append(len(first))
         first += [a, middle]
         last += [middle, b]
-    return Tree(points, ids, np.array(centres), np.array(radii), first, last, children)
+    return Tree(points, ids, groups, np.array(centres), np.array(radii), first, last, children)
 
 
 class Best:
@@ -112,8 +112,8 @@ def search_tree(tree: Tree, weights: np.ndarray, best: Best) -> int:
     query and a document were scored. ``weights`` has a row for each query."""
     # Whole numbers below 2**53 are exact as floating point, and much faster.
     exact = np.float64 if weights.sum(axis=1).max() * MOST_VALUE < 2**53 else np.int64
-    lengths = np.sqrt((weights**2).sum(axis=1))
-    bounds = weights @ tree.centres.T + lengths[:, None] * tree.radii
+    lengths = np.sqrt(np.add.reduceat(weights**2, tree.groups, axis=1))
+    bounds = weights @ tree.centres.T + lengths @ tree.radii.T
     bounds = bounds * (1 + ROUNDING) + 1
     queue, scored = [(-bounds[:, 0].max(), 0)], 0
     while queue:
@@ -154,6 +154,11 @@ def counted_terms(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
 def best_of_task(weights: np.ndarray, documents: int, all_terms: int,
                  top: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The best documents of a task for each query, from counted terms."""
+    # A term belongs to the first query that holds it.
+    owner = (weights > 0).argmax(axis=0)
+    order = np.argsort(owner, kind="stable")
+    weights, groups = weights[:, order], np.unique(owner[order], return_index=True)[1]
+    column = np.argsort(order)
     rows_of_tree = max(LEAF_ROWS, TREE_CELLS // weights.shape[1])
 
     def best_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,8 +170,8 @@ def best_of_task(weights: np.ndarray, documents: int, all_terms: int,
                 row = np.repeat(np.arange(len(part)), terms.value_lengths().to_numpy())
                 length = 25 + 75 * part.column(1).to_numpy() * documents // all_terms
                 points = np.zeros((len(part), weights.shape[1]))
-                points[row, terms.flatten().to_numpy()] = 1000 * MOST_VALUE * times // (1000 * times + 8 * length[row])
-                search_tree(ball_tree(points, part.column(0).to_numpy()), weights, best)
+                points[row, column[terms.flatten().to_numpy()]] = 1000 * MOST_VALUE * times // (1000 * times + 8 * length[row])
+                search_tree(ball_tree(points, part.column(0).to_numpy(), groups), weights, best)
         query, place = np.nonzero(best.scores)
         yield pa.record_batch({"query": pa.array(query, pa.int32()), "doc_id": best.ids[query, place],
                                "score": best.scores[query, place]})

@@ -65,7 +65,7 @@ def test_trees_pass_over_most_documents():
     groups = np.repeat(rng.integers(0, 10**6, (32, 40)) * (rng.random((32, 40)) < 0.2), 64, axis=0).astype(float)
     points = np.minimum(groups + rng.integers(0, 1000, groups.shape), 10**6)
     weights, best = groups[::64] // 1000, Best(32, 10)
-    scored = search_tree(ball_tree(points, np.arange(len(points))), weights, best)
+    scored = search_tree(ball_tree(points, np.arange(len(points)), np.arange(0, 40, 10)), weights, best)
     assert scored < 0.3 * len(points) * 32
     scores = weights @ points.T
     assert (best.scores == -np.sort(-scores, axis=1)[:, :10]).all()
