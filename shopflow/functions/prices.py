@@ -1,8 +1,9 @@
-"""Reading localised price text as exact decimal numbers.
+"""Reading localised price text as exact numbers.
 
-Prices are kept as ``DECIMAL(22,6)`` so that price x quantity x rate is exact
-(see ``shopflow.operators.currency``); a price with more than six decimals is
-rounded half up to six, and one too large for the type ends the job.
+A price may have any number of digits, more than a DECIMAL holds. It is therefore
+kept as the text of the number in its one shortest form (``1234.5``), so equal
+prices are equal texts. Cast it to DOUBLE to show it, and multiply it with
+``shopflow.operators.currency.exact_total``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(22,6)"
+ZERO = "0"
 
 # Text of a plain decimal number: ASCII digits, at least one, at most one dot.
 _PLAIN_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
@@ -40,7 +41,12 @@ def parse_price(text: Column | str) -> Column:
 
 
 def _cast_plain(cleaned: Column) -> Column:
-    return F.when(cleaned.rlike(_PLAIN_NUMBER), cleaned.cast(PRICE_TYPE))
+    """A plain number without needless zeros, NULL for other text."""
+    whole = F.ltrim(F.substring_index(cleaned, ".", 1), F.lit("0"))
+    whole = F.when(whole == "", ZERO).otherwise(whole)
+    fraction = F.rtrim(F.concat(F.lit("."), F.substring_index(cleaned, ".", -1)), F.lit("0"))
+    with_fraction = F.contains(cleaned, F.lit(".")) & (fraction != ".")
+    return F.when(cleaned.rlike(_PLAIN_NUMBER), F.when(with_fraction, F.concat(whole, fraction)).otherwise(whole))
 
 
 def parse_price_locale_aware(text: Column | str) -> Column:

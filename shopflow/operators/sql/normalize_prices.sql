@@ -11,5 +11,5 @@ WITH lines AS (
     FROM lines WHERE line IS NOT NULL
 )
 SELECT time_stamp, ip, CAST(line_pos AS BIGINT) AS line_pos, price_text,
-       CAST(CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DECIMAL(22,6)) END AS DOUBLE) AS price
+       CAST(CASE WHEN regexp_full_match(c, '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(c AS DOUBLE) END AS DOUBLE) AS price
 FROM cleaned

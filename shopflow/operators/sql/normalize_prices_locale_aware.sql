@@ -12,5 +12,5 @@ WITH lines AS (
 SELECT time_stamp, ip, CAST(line_pos AS BIGINT) AS line_pos, price_text,
        CAST(CASE WHEN valid THEN TRY_CAST(
             CASE WHEN tail <> '' THEN regexp_replace(head, '[.,''٫ ]', '', 'g') || '.' || tail
-                 ELSE regexp_replace(price_text, '[.,''٫ ]', '', 'g') END AS DECIMAL(22,6)) END AS DOUBLE) AS price
+                 ELSE regexp_replace(price_text, '[.,''٫ ]', '', 'g') END AS DOUBLE) END AS DOUBLE) AS price
 FROM parts

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shopflow.functions.alloys import conform_alloy
 from shopflow.functions.calendar import date_text, utc_date
 from shopflow.functions.keys import surrogate_key
-from shopflow.functions.prices import PRICE_TYPE, parse_price, parse_price_locale_aware
+from shopflow.functions.money import dollars
+from shopflow.functions.prices import ZERO, parse_price, parse_price_locale_aware
 from shopflow.operators.currency import exact_total, with_usd_rate
 from shopflow.operators.options import PIVOT_ATTRIBUTES, cart_lines, option_value
 
@@ -58,8 +59,8 @@ def checkout_grains(summary: DataFrame, keep_optionless: bool = False, locale_aw
 
 def checkout_sales(summary: DataFrame, currency_exchange: DataFrame, keep_optionless: bool = False,
                    locale_aware: bool = False) -> DataFrame:
-    """The checkout fact with the USD total kept as an exact decimal and the
-    UTC sale date alongside: every report sums money from this, and the
+    """The checkout fact with the USD total kept as an exact amount of money and
+    the UTC sale date alongside: every report sums money from this, and the
     published fact is a projection of it.
 
     The rate table is tiny; the planner broadcasts it after checking its size.
@@ -82,7 +83,7 @@ def checkout_sales(summary: DataFrame, currency_exchange: DataFrame, keep_option
 
 def publish_checkout_fact(sales: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """The published checkout fact columns of ``checkout_sales`` rows."""
-    return sales.select(*FACT_CHECKOUT_COLUMNS[:-1], F.col("total_price").cast("double").alias("total_price"),
+    return sales.select(*FACT_CHECKOUT_COLUMNS[:-1], dollars("total_price").alias("total_price"),
                         *(carry or []))
 
 
@@ -126,7 +127,7 @@ def fact_behavior(summary: DataFrame, locale_aware: bool = False) -> DataFrame:
         F.lit(0).cast("bigint").alias("amount"),
         "currency",
         # Top-level options carry the price text "0.00", which both rules read as 0.
-        F.lit(0).cast(PRICE_TYPE).alias("price"),
+        F.lit(ZERO).alias("price"),
         "collection",
         F.col("opt.option_label").alias("option_label"),
         F.col("opt.value_label").alias("value_label"),
@@ -136,7 +137,8 @@ def fact_behavior(summary: DataFrame, locale_aware: bool = False) -> DataFrame:
     grains = rows.groupBy("time_stamp", "ip", "product_id", "price", "amount", "currency", "collection").agg(
         *[F.max(option_value(a)).alias(a) for a in PIVOT_ATTRIBUTES]
     )
-    return grains.select(
+    priced = grains.withColumn("total", exact_total(F.col("price"), F.col("amount")))
+    return priced.select(
         utc_date("time_stamp").alias("date_key"),
         surrogate_key("ip").alias("location_key"),
         F.col("product_id").alias("product_key"),
@@ -148,5 +150,5 @@ def fact_behavior(summary: DataFrame, locale_aware: bool = False) -> DataFrame:
         "amount",
         "currency",
         "collection",
-        exact_total(F.col("price"), F.col("amount")).cast("double").alias("total_price"),
+        dollars("total").alias("total_price"),
     )

@@ -3,8 +3,8 @@
 Every report first aggregates the fact by its join key (location, product or
 date), so each dimension join sees one row per key: the hot IP or product that
 holds a large share of sales becomes a single row before any shuffle join, and
-the final ranking windows run over a few aggregated rows. Money is summed as
-exact decimals and returned as DOUBLE.
+the final ranking windows run over a few aggregated rows. Money is summed exactly,
+whatever its size, and returned as DOUBLE.
 
 The join multiplicities match the warehouse's: a key with two dimension rows
 counts its sales twice, and a sale with no dimension row lands in a NULL group.
@@ -12,9 +12,12 @@ counts its sales twice, and a sale with no dimension row lands in a NULL group.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.money import dollars, minus, money_from_double, sum_money, times
 from shopflow.session import cut_lineage
 
 PRODUCT_CATEGORY_COLUMNS = ["product_category"] + [f"product_category_{i}" for i in range(2, 7)]
@@ -41,7 +44,7 @@ def _with_revenue_rank(report: DataFrame) -> DataFrame:
 
 def _revenue_per_key(sales: DataFrame, key: str) -> DataFrame:
     return sales.groupBy(key).agg(
-        F.sum("total_price").alias("revenue"),
+        sum_money("total_price").alias("revenue"),
         F.count("total_price").alias("priced_lines"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -54,11 +57,11 @@ def sales_by_country(sales: DataFrame, locations: DataFrame) -> DataFrame:
     joined = per_ip.join(locations.select("location_key", "country_long"), "location_key", "left")
     per_country = joined.groupBy("country_long").agg(
         F.sum("priced_lines").cast("bigint").alias("sales_count"),
-        F.sum("revenue").alias("total_revenue"),
+        sum_money("revenue").alias("total_revenue"),
     )
     return per_country.select(
         "country_long", "sales_count",
-        F.col("total_revenue").cast("double").alias("total_revenue"),
+        dollars("total_revenue").alias("total_revenue"),
         _rank_by_revenue().alias("revenue_rank"),
     )
 
@@ -72,11 +75,11 @@ def sales_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     names = products.select("product_id", "product_name")
     joined = per_product.join(names, per_product["product_key"] == names["product_id"], "left")
     per_name = joined.groupBy("product_name").agg(
-        F.sum("revenue").alias("total_revenue"),
+        sum_money("revenue").alias("total_revenue"),
         F.sum(F.when(F.col("product_key").isNotNull(), F.col("lines")).otherwise(F.lit(0)))
         .cast("bigint").alias("products_sold"),
     )
-    return _with_revenue_rank(per_name).withColumn("total_revenue", F.col("total_revenue").cast("double"))
+    return _with_revenue_rank(per_name).withColumn("total_revenue", dollars("total_revenue"))
 
 
 def sales_by_month(sales: DataFrame, seconds_per_date: DataFrame | None = None) -> DataFrame:
@@ -88,19 +91,19 @@ def sales_by_month(sales: DataFrame, seconds_per_date: DataFrame | None = None)
     second-grained time dimension on its date key, which counts each sale once
     per distinct event second of its day.
     """
-    per_date = sales.groupBy("sale_date").agg(F.sum("total_price").alias("revenue"))
+    per_date = sales.groupBy("sale_date").agg(sum_money("total_price").alias("revenue"))
     if seconds_per_date is not None:
         per_date = per_date.join(seconds_per_date, "sale_date", "left").select(
             "sale_date",
-            (F.col("revenue") * F.coalesce(F.col("n_seconds"), F.lit(1)).cast("decimal(20,0)")).alias("revenue"),
+            times("revenue", F.coalesce(F.col("n_seconds"), F.lit(1))).alias("revenue"),
         )
     per_month = per_date.groupBy(
         F.year("sale_date").cast("bigint").alias("year"),
         F.month("sale_date").cast("bigint").alias("month"),
-    ).agg(F.sum("revenue").alias("total_revenue"))
+    ).agg(sum_money("revenue").alias("total_revenue"))
     return per_month.select(
         "year", "month",
-        F.col("total_revenue").cast("double").alias("total_revenue"),
+        dollars("total_revenue").alias("total_revenue"),
         _rank_by_revenue(["year"]).alias("revenue_rank"),
     )
 
@@ -113,11 +116,11 @@ def sales_by_alloy(sales: DataFrame, alloys: DataFrame) -> DataFrame:
     joined = per_key.join(alloys.select("alloy_key", "alloy_name"), "alloy_key", "left")
     per_name = joined.groupBy("alloy_name").agg(
         F.sum("priced_lines").cast("bigint").alias("sales_count"),
-        F.sum("revenue").alias("total_revenue"),
+        sum_money("revenue").alias("total_revenue"),
     )
     return per_name.select(
         "alloy_name", "sales_count",
-        F.col("total_revenue").cast("double").alias("total_revenue"),
+        dollars("total_revenue").alias("total_revenue"),
         _rank_by_revenue().alias("revenue_rank"),
     )
 
@@ -141,50 +144,38 @@ def sales_by_category(sales: DataFrame, products: DataFrame, categories: DataFra
     revenue leaves the report (the warehouse's established figure); ``skip_blank``
     falls through to the next level.
     """
-    per_product = sales.groupBy("product_key").agg(F.sum("total_price").alias("revenue"))
+    per_product = sales.groupBy("product_key").agg(sum_money("total_price").alias("revenue"))
     product_category = products.select("product_id", first_category(skip_blank).alias("category_name"))
     joined = per_product.join(product_category, per_product["product_key"] == product_category["product_id"])
     per_category = joined.where(F.col("category_name").isNotNull()).groupBy("category_name").agg(
-        F.sum("revenue").alias("revenue")
+        sum_money("revenue").alias("revenue")
     )
     report = categories.join(per_category, "category_name", "left")
     return report.select(
         "category_id", "category_name",
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("total_revenue"),
+        F.coalesce(dollars("revenue"), F.lit(0.0)).alias("total_revenue"),
     )
 
 
 def report_total(report: DataFrame, name: str) -> DataFrame:
-    """One row: the report's name and the sum of its ``total_revenue`` (NULL
+    """One row: the report's name and the exact sum of its published revenue (NULL
     counting 0)."""
-    cents = F.col("total_revenue").cast("decimal(38,2)")
-    return report.agg(F.coalesce(F.sum(cents), F.lit(0)).alias("total")).select(
-        F.lit(name).alias("report"), "total"
-    )
+    amounts = report.select(money_from_double(F.coalesce("total_revenue", F.lit(0.0))).alias("amount"))
+    total = amounts.agg(sum_money("amount").alias("total"))
+    return total.select(F.lit(name).alias("report"), F.coalesce("total", money_from_double(F.lit(0.0))).alias("total"))
 
 
 def reconcile_revenue_totals(sales: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     """Each report's total against the fact's, exposing revenue multiplied or
-    lost by dimension joins. Report totals come from the reports' exact
-    decimal sums; the comparison runs over a handful of one-row aggregates."""
-    fact = sales.agg(F.coalesce(F.sum("total_price"), F.lit(0)).alias("total")).select(
-        F.lit(None).cast("string").alias("report"), "total"
-    )
-    rows = fact
-    for name, report in reports.items():
-        rows = rows.unionByName(report_total(report, name).select("report", F.col("total").cast("decimal(38,2)")))
-    whole = Window.partitionBy()
-    fact_total = F.max(F.when(F.col("report").isNull(), F.col("total"))).over(whole)
-    return rows.select(
-        "report",
-        F.col("total").alias("report_total"),
-        fact_total.alias("fact_total"),
-    ).where(F.col("report").isNotNull()).select(
-        "report",
-        F.col("report_total").cast("double").alias("report_total"),
-        F.col("fact_total").cast("double").alias("fact_total"),
-        (F.col("report_total") - F.col("fact_total")).cast("double").alias("difference"),
-    )
+    lost by dimension joins. The comparison runs over a handful of one-row
+    aggregates."""
+    fact = sales.agg(sum_money("total_price").alias("total")).select(
+        F.lit(None).cast("string").alias("report"), F.coalesce("total", money_from_double(F.lit(0.0))).alias("total"))
+    rows = reduce(DataFrame.unionByName, [report_total(report, name) for name, report in reports.items()], fact)
+    fact_total = F.max(F.when(F.col("report").isNull(), F.col("total"))).over(Window.partitionBy())
+    compared = rows.withColumn("fact", fact_total).where("report is not null").withColumn("difference", minus("total", "fact"))
+    return compared.select("report", dollars("total").alias("report_total"), dollars("fact").alias("fact_total"),
+                           dollars("difference").alias("difference"))
 
 
 __all__ = [

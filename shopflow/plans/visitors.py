@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.money import MONEY, dollars, sum_money
 from shopflow.operators.currency import exact_total, with_usd_rate
 from shopflow.plans.facts import CHECKOUT, checkout_grains
 
@@ -78,10 +79,10 @@ def sales_by_campaign(summary: DataFrame, currency_exchange: DataFrame) -> DataF
     touches = summary.where(
         F.col("ip").isNotNull() & F.col("time_stamp").isNotNull() & ~F.col("utm_source").isin(NO_CAMPAIGN)
     ).select("ip", "time_stamp", F.struct("utm_source", "utm_medium").alias("campaign"),
-             F.lit(None).cast("decimal(38,2)").alias("total"), F.lit(0).alias("sale"))
+             F.lit(None).cast(MONEY).alias("total"), F.lit(0).alias("sale"))
     day = F.floor(F.col("time_stamp") / DAY).alias("day")
     seconds = sales.unionByName(touches).groupBy("ip", day, "time_stamp").agg(
-        F.max("campaign").alias("campaign"), F.sum("total").alias("revenue"), F.count("total").alias("priced"),
+        F.max("campaign").alias("campaign"), sum_money("total").alias("revenue"), F.count("total").alias("priced"),
         F.sum("sale").alias("sales"))
 
     touched = F.when(F.col("campaign").isNotNull(), F.col("time_stamp"))
@@ -92,4 +93,5 @@ def sales_by_campaign(summary: DataFrame, currency_exchange: DataFrame) -> DataF
     credited = seconds.withColumn("campaign", F.last("campaign", ignorenulls=True).over(within_day)).where("sales > 0")
     credited = credited.join(days, ["ip", "day"], "left").withColumn("campaign", F.coalesce("campaign", "earlier"))
     return credited.groupBy("campaign.utm_source", "campaign.utm_medium").agg(
-        F.sum("priced").alias("sales_count"), F.sum("revenue").cast("double").alias("total_revenue"))
+        F.sum("priced").alias("sales_count"), sum_money("revenue").alias("total_revenue"),
+    ).withColumn("total_revenue", dollars("total_revenue"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.functions.money import dollars, money_from_double, sum_money
 from shopflow.plans import dimensions, facts, reports
 from shopflow.sources.sinks import write_table
 
@@ -77,8 +78,9 @@ def table_totals(written: dict[str, DataFrame]) -> DataFrame:
     ``total_revenue``, NULL where it has neither."""
     totals = []
     for name, table in written.items():
-        money = [F.col(c).cast("decimal(38,2)") for c in table.columns if c in ("total_price", "total_revenue")]
-        total = F.coalesce(F.sum(money[0]), F.lit(0)) if money else F.lit(None)
-        totals.append(table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("double").alias("total"))
-                      .select(F.lit(name).alias("table_name"), "row_count", "total"))
+        published = [F.col(c) for c in table.columns if c in ("total_price", "total_revenue")]
+        amounts = table.select(money_from_double(published[0] if published else F.lit(None).cast("double")).alias("amount"))
+        total = amounts.agg(F.count(F.lit(1)).alias("row_count"), sum_money("amount").alias("total"))
+        totals.append(total.select(F.lit(name).alias("table_name"), "row_count",
+                                   F.coalesce(dollars("total"), F.lit(0.0 if published else None)).alias("total")))
     return reduce(DataFrame.unionByName, totals)

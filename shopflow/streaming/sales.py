@@ -4,7 +4,7 @@ Checkout cart lines with at least one option are reduced to their sale grain
 (time_stamp, ip, product_id, parsed price, amount, currency), exactly as the
 batch checkout fact does. ``dropDuplicates`` on the grain keeps one state entry
 per sale in the checkpoint, so a repeated event, however late, never adds
-revenue twice; a streaming aggregate then keeps exact decimal revenue per IP.
+revenue twice; a streaming aggregate then keeps exact revenue per IP.
 Every micro-batch writes the country report from those per-IP totals and the
 location dimension, replacing the previous report. Progress and both states
 live in the checkpoint, so a stopped query resumes without losing or
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.keys import surrogate_key
+from shopflow.functions.money import dollars, sum_money
 from shopflow.functions.prices import parse_price
 from shopflow.operators.currency import exact_total
 from shopflow.plans import dimensions, reports
@@ -54,7 +55,7 @@ def revenue_per_ip(events: DataFrame, currency_exchange: DataFrame) -> DataFrame
                     F.coalesce(F.col("rate"), F.lit(1).cast("decimal(14,10)"))).alias("total_price"),
     )
     return priced.groupBy("location_key").agg(
-        F.sum("total_price").alias("revenue"),
+        sum_money("total_price").alias("revenue"),
         F.count("total_price").alias("priced_lines"),
     )
 
@@ -66,11 +67,11 @@ def country_report(per_ip: DataFrame, location: DataFrame) -> DataFrame:
     joined = sales.join(locations, "location_key", "left")
     per_country = joined.groupBy("country_long").agg(
         F.sum("priced_lines").cast("bigint").alias("sales_count"),
-        F.sum("total_price").alias("total_revenue"),
+        sum_money("total_price").alias("total_revenue"),
     )
     return per_country.select(
         "country_long", "sales_count",
-        F.col("total_revenue").cast("double").alias("total_revenue"),
+        dollars("total_revenue").alias("total_revenue"),
         reports._rank_by_revenue().alias("revenue_rank"),
     )
 

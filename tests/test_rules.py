@@ -134,6 +134,19 @@ def test_worked_example(spark, worked_example):
     assert sorted(r.total_price for r in kept.collect()) == [50.0, 50.0, 77.0, 2200.0]
 
 
+def test_facts_with_absurd_prices(spark, worked_example):
+    """Made-up prices of 30 digits and more stay in the facts and reports."""
+    summary, rates, location, _ = worked_example
+    lines = [_line(4, "1" + "0" * 30, 1, "USD"), _line(4, "9" * 90, 9, "EUR"), _line(4, "0,123456789012", 1000, "USD")]
+    more = summary.unionByName(spark.createDataFrame([_checkout(1570320009, "C", lines)], summary.schema))
+    fact = {r.price: r.total_price for r in facts.fact_checkout_success(more, rates).collect() if r.product_key == 4}
+    assert fact == {1e30: 1e30, 1e90: pytest.approx(9.9e90), 0.123456789012: 123.46}
+    assert {r.price for r in facts.fact_behavior(more).collect() if r.product_key == 4} == set(fact)
+    report = reports.sales_by_country(facts.checkout_sales(more, rates), dimensions.dim_location(location)).collect()
+    assert [(r.country_long, r.revenue_rank) for r in sorted(report, key=lambda r: r.revenue_rank)] == [
+        (None, 1), ("Germany", 2), ("Unknown", 3)]
+
+
 def test_reconcile_totals(spark, sf001):
     from shopflow import jobs
 
@@ -159,8 +172,9 @@ def test_locale_aware_facts(spark, worked_example):
 def test_totals_to_the_cent(spark):
     """Totals whose exact value lies close to half a cent, and very large ones."""
     rows = [("951.33", 1, "1.0087719298"), ("0.5", 1, "0.01"), ("0.5", -1, "0.01"), ("12345678950", 10**12, "1.0087719298"), (None, 1, "1")]
-    df = spark.createDataFrame(rows, "p string, n bigint, r string").selectExpr("cast(p as decimal(22,6)) p", "n", "cast(r as decimal(14,10)) r")
-    got = [r.t for r in df.select(exact_total(F.col("p"), F.col("n"), F.col("r")).alias("t")).collect()]
+    df = spark.createDataFrame(rows, "p string, n bigint, r string").selectExpr("p", "n", "cast(r as decimal(14,10)) r")
+    totals = df.select(exact_total(F.col("p"), F.col("n"), F.col("r")).alias("t")).collect()
+    got = [r.t and r.t.low for r in totals]
     cents = lambda p, n, r: (Decimal(p) * n * Decimal(r)).quantize(Decimal("0.01"), "ROUND_HALF_UP")
     with localcontext(prec=60):
         assert got == [None if p is None else cents(p, n, r) for p, n, r in rows]
