@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -489,15 +490,11 @@ def resume_crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- warehouse, incremental refresh and streams --------------------------------
 
 def load_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four warehouse inputs read under their declared schemas: one row
-    per table with its row count and declared schema."""
-    sources = tables.load_sources(spark, tables_dir)
-    counts = None
-    for name, df in sources.items():
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(tables.SCHEMAS[name]).alias("schema"))
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    """Reads the four warehouse inputs under their declared schemas and tells for
+    every column how many values it has, how many couldn't be read and their
+    checksum, so that a drifting export is noticed before the warehouse is built."""
+    return reduce(DataFrame.unionByName, [
+        tables.column_figures(tables.stored_table(spark, tables_dir, name), name) for name in tables.WAREHOUSE_SOURCES])
 
 
 def materialize_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
