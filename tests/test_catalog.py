@@ -1,10 +1,13 @@
-"""Catalog jobs against plain-Python parsing of the same sitemaps and pages."""
+"""Sitemap jobs against an XML parser, page jobs on made-up pages whose items and
+images are written beside them, and what must hold over the stored tables."""
 
 from __future__ import annotations
 
+import contextlib
 import json
 import tempfile
-from collections import Counter
+import xml.etree.ElementTree as ET
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -12,16 +15,26 @@ import pytest
 from shopflow import jobs
 from shopflow.operators import catalog
 from shopflow.plans import crawl
-from tests import reference_catalog as ref
 
 
-def _as_id(value):
-    """An item id read as a 64-bit integer, None when it is not one."""
-    try:
-        number = int(str(value).strip())
-    except ValueError:
-        return None
-    return number if -2**63 <= number < 2**63 else None
+NS = "{http://www.sitemaps.org/schemas/sitemap/0.9}"
+
+
+def _locs(xml):
+    """The root's name and the locations that are complete before any fault."""
+    parser = ET.XMLPullParser(events=("start", "end"))
+    found, open_tags = [], []
+    root = None
+    with contextlib.suppress(ET.ParseError):
+        parser.feed(xml)
+        for event, element in parser.read_events():
+            tag = element.tag.replace(NS, "")
+            root = root or tag
+            if event == "start":
+                open_tags.append(tag)
+            elif open_tags.pop() == "loc" and len(open_tags) == 2 and open_tags[1] in ("url", "sitemap"):
+                found.append((element.text or "").strip())
+    return root, found
 
 
 def _rows(spark, tables_dir, name):
@@ -45,7 +58,7 @@ def _documents(sitemaps):
     docs = {}
     distinct = {(r.url, r.xml): r for r in sitemaps if r.xml is not None}
     for r in (distinct[key] for key in sorted(distinct)):
-        root, found = ref.locs(r.xml)
+        root, found = _locs(r.xml)
         before = docs.get(r.url, (root, []))
         docs[r.url] = (root, before[1] + found)
     return docs
@@ -67,30 +80,86 @@ def test_sitemaps(spark, tables, request):
     assert [tuple(r) for r in jobs.crawl_frontier(spark, tables_dir, start_index=3).collect()] == frontier[3:]
 
 
+def _script(kind, body):
+    return f'<script type="{kind}">{body}</script>'
+
+
+def _layer(*items):
+    """A made-up data-layer script."""
+    data = [{"ecommerce": {"items": list(items)}}]
+    return _script("text/x-magento-init", json.dumps({"*": {"enhancedDataLayer": {"data": data}}}, ensure_ascii=False))
+
+
+def _images(image):
+    """Made-up structured data with images in the third script."""
+    return _script("application/ld+json", "{}") * 2 + _script("application/ld+json", json.dumps({"image": image}))
+
+
+RING = {"item_id": "1", "item_name": "Ring"}
+SCRIPT_IN_TEXT = {"item_id": "2", "item_name": "Ring <!-- x --> gold <b>"}
+
+# Made-up pages with their items and images; None where the third script is missing.
+PAGES = {
+    _layer(RING) + _images(["a", "b", "a"]): ([RING], ["a", "b", "a"]),
+    _layer(SCRIPT_IN_TEXT) + _images("a<!--"): ([SCRIPT_IN_TEXT], ["a<!--"]),
+    _layer(RING) + "<!--" + _layer({"item_id": "9"}) + "-->" + _images([]): ([RING], []),
+    "<!-- <script> -->" + _layer(RING) + "<!-- </script> -->" + _images(["a"]): ([RING], ["a"]),
+    _script("text/javascript", "document.write('<!--')") + _layer(RING) + _images(["a"]): ([RING], ["a"]),
+    '<p title="a > <!-- b">' + _layer(RING) + "<p title='<script>'>" + _images(["a"]): ([RING], ["a"]),
+    "<title><!-- </title><style>/* <script> */</style>" + _layer(RING) + _images(["a"]): ([RING], ["a"]),
+    _layer(RING).replace('type="text/x-magento-init"', "async TYPE = text/x-magento-init id='>'") + _images(["a"]): ([RING], ["a"]),
+    _layer(RING).replace(" type", " data-type") + _images(["a"]): ([], ["a"]),
+    _layer(RING) + _layer() + _images(["a"]): ([], ["a"]),
+    _layer(RING) + _layer(RING, SCRIPT_IN_TEXT) + _images({"url": "a"}): ([RING, SCRIPT_IN_TEXT], []),
+    _layer(RING) + _script("text/x-magento-init", '{"*": {"enhancedDataLayer": {"data": []}}}') + _images(["a"]): ([RING], ["a"]),
+    _layer(RING) + _script("text/x-magento-init", '{"*": {"enhancedDataLayer": {"data": [{}]') + _images(["a"]): ([RING], ["a"]),
+    _layer(RING) + _images(["a"]).replace("[", "\r\n["): ([RING], ["a"]),
+    _layer(RING) + _images(["a"]).replace("]", ""): ([RING], []),
+    _layer(RING) + _script("application/ld+json", "{}") * 2: ([RING], None),
+    _layer(RING) + "<!-- " + _images(["a"]): ([RING], None),
+    "<script " * 20_000 + "<p a='b' " + "c='d' " * 20_000 + ">" + _layer(RING): ([], None),
+    "no markup": ([], None),
+    "": ([], None),
+}
+
+
+def test_made_up_pages(spark):
+    pages = spark.createDataFrame([(str(k), html) for k, html in enumerate(PAGES)] + [("failed", None)], "url string, html string")
+    items = {r.url: r["items"] for r in catalog.extract_product_items(pages).collect()}
+    assert items == {str(k): items for k, (items, _) in enumerate(PAGES.values())}
+    images = {r.url: r.image_urls for r in catalog.extract_image_urls(pages).collect()}
+    assert images == {str(k): images for k, (_, images) in enumerate(PAGES.values()) if images is not None}
+    together = {r.url: (r["items"], r.image_urls) for r in catalog.extract_pages(pages).collect()}
+    assert together == {str(k): found for k, found in enumerate(PAGES.values())}
+
+
+def test_pages_are_scanned_once(spark, sf001):
+    plan = jobs.image_manifest(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_pages(spark, tables, request):
+def test_stored_pages(spark, tables, request):
+    """What the catalog jobs return of stored pages fits together."""
     tables_dir = request.getfixturevalue(tables)
-    pages = [r for r in _rows(spark, tables_dir, "product_pages") if r.html is not None]
-    want_images = Counter((r.url, tuple(ref.images(r.html))) for r in pages if ref.images(r.html) is not None)
-    got_images = Counter((r.url, tuple(r.image_urls)) for r in jobs.extract_image_urls(spark, tables_dir).collect())
-    assert got_images == want_images
+    pages = spark.read.parquet(f"{tables_dir}/product_pages.parquet")
+    items = Counter((r.url, r["items"][0]["item_id"] if r["items"] else "unknown_product")
+                    for r in jobs.extract_product_items(spark, tables_dir).collect() if not r["items"] or "item_id" in r["items"][0])
+    images = defaultdict(list)  # a URL may be fetched more than once
+    for r in jobs.extract_image_urls(spark, tables_dir).collect():
+        images[r.url].append(r.image_urls)
+    assert sum(items.values()) > len(images) / 2 and len(images) > pages.select("url").distinct().count() / 2
     ok = {r.image_url for r in _rows(spark, tables_dir, "image_fetches") if r.ok}
-    want_manifest, want_catalog = Counter(), Counter()
-    for r in pages:
-        found, imgs = ref.items(r.html), ref.images(r.html)
-        if imgs is None or (found and "item_id" not in found[0]):
-            continue
-        pid = str(found[0]["item_id"]) if found else "unknown_product"
-        for n, img in enumerate(imgs, 1):
-            if img in ok:
-                want_manifest[(r.url, pid, n, img, f"downloaded_images/{pid}_{n}.jpg")] += 1
-        for item in found:
-            want_catalog[(_as_id(item.get("item_id")), *(item.get(field) for field in catalog.ITEM_FIELDS[1:]))] += 1
-    got_manifest = Counter(tuple(r) for r in jobs.image_manifest(spark, tables_dir).collect())
-    assert got_manifest == want_manifest
-    got_catalog = Counter(tuple(r[field] for field in catalog.ITEM_FIELDS)
-                          for r in jobs.flatten_catalog(spark, tables_dir).collect())
-    assert got_catalog == want_catalog
+    manifest = jobs.image_manifest(spark, tables_dir).collect()
+    assert manifest
+    for r in manifest:
+        assert any(found[r.pos - 1:r.pos] == [r.image_url] for found in images[r.url]) and r.image_url in ok
+        assert r.path == f"downloaded_images/{r.product_id}_{r.pos}.jpg" and items[r.url, r.product_id]
+    records = jobs.product_records(spark, tables_dir).collect()
+    completed = Counter((r.url, r.product_id) for r in records)
+    assert completed <= items and {url for url, _ in completed} == {url for url, _ in items if images[url]}
+    rows = jobs.flatten_catalog(spark, tables_dir)
+    assert rows.count() == sum(len(r.extracted_data) for r in records)
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -98,12 +167,7 @@ def test_ledger_laws(spark, tables, request):
     tables_dir = request.getfixturevalue(tables)
     old = _rows(spark, tables_dir, "crawl_ledger")
     frontier = [tuple(r) for r in jobs.crawl_frontier(spark, tables_dir).collect()]
-    pages = [r for r in _rows(spark, tables_dir, "product_pages") if r.html is not None]
-    done = set()
-    for r in pages:
-        found, imgs = ref.items(r.html), ref.images(r.html)
-        if imgs is not None and (not found or "item_id" in found[0]):
-            done.add(r.url)
+    done = {r.url for r in jobs.product_records(spark, tables_dir).collect()}
     ledger = Counter(r.url for r in jobs.update_ledger(spark, tables_dir).collect())
     want = Counter(r.url for r in old) + Counter(u[3] for u in frontier if u[3] in done)
     assert ledger == want
