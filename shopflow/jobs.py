@@ -304,8 +304,8 @@ def check_warehouse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- raw event log -----------------------------------------------------------
 
-def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_log.read_event_lines(_table(spark, tables_dir, "event_lines"))
+def _docs(spark: SparkSession, tables_dir: str, with_text: bool = False) -> DataFrame:
+    return event_log.read_event_lines(_table(spark, tables_dir, "event_lines"), with_text)
 
 
 def _doc_text(df: DataFrame) -> DataFrame:
@@ -333,7 +333,7 @@ def drop_id_field(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stringify_utm_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _doc_text(cleaning.stringify_fields(_docs(spark, tables_dir)))
+    return _doc_text(cleaning.stringify_fields(_docs(spark, tables_dir, with_text=True)))
 
 
 def coerce_int_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

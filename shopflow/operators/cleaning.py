@@ -11,9 +11,13 @@ Every step is idempotent.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.sources.event_log import as_spelled, parse_spelled
 from shopflow.sources.tables import CART_TYPE, EVENT_OPTION_TYPE
 
 DOC = "doc"
@@ -85,29 +89,42 @@ def drop_fields(df: DataFrame, fields: tuple[str, ...] = (ID_FIELD,)) -> DataFra
     return _edit(df, lambda m: F.map_filter(m, lambda k, _: ~F.array_contains(names, k)))
 
 
-def python_text(v: Column) -> Column:
-    """A JSON value spelled as Python's ``str`` spells the parsed value: text
-    as is, null as ``None``, booleans as ``True``/``False``, numbers and lists
-    as their JSON text. VARIANT stores a fraction such as ``3.0`` as the
-    decimal 3, so a whole decimal of up to 18 digits gets its ``.0`` back
-    (longer ones are integers beyond 64 bits)."""
-    t = _type_of(v)
-    return (
-        F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(t == "VOID", F.lit("None"))
-        .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(t.rlike(r"^DECIMAL\((1[0-8]|[1-9]),0\)$"), F.concat(F.to_json(v), F.lit(".0")))
-        .otherwise(F.to_json(v))
-    )
+SPELLED = "_spelled"
+
 
+def _with_spelling(df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Adds the document with its numbers as the source ``line`` spells them, for the
+    few documents where one of the fields holds a fraction or a list."""
+    def uncertain(field: str) -> Column:
+        return _type_of(F.try_variant_get(DOC, F.lit(f"$['{field}']"), "variant")).rlike("^(DOUBLE|FLOAT|DECIMAL|ARRAY)")
 
-def _stringify(v: Column) -> Column:
-    return F.when(_is(v, "OBJECT"), v).otherwise(python_text(v).cast("variant"))
+    needed = reduce(or_, [F.coalesce(uncertain(field), F.lit(False)) for field in fields])
+    return df.withColumn(SPELLED, F.when(needed, parse_spelled(F.col("line"))))
+
+
+def _stringify(field: str):
+    """A JSON value spelled as Python's ``str`` spells the parsed value: text as is,
+    null as ``None``, booleans as ``True``/``False``, integers as their digits.
+    Fractions and lists come as they stand in the line, without spaces."""
+    def rewrite(v: Column) -> Column:
+        kind = _type_of(v)
+        original = F.try_variant_get(SPELLED, F.lit(f"$['{field}']"), "variant")
+        text = (
+            F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+            .when(kind == "VOID", F.lit("None"))
+            .when(kind == "BOOLEAN", F.initcap(F.to_json(v)))
+            .when(original.isNotNull(), as_spelled(original, F.col("line")))
+            .otherwise(F.to_json(v))
+        )
+        return F.when(_is(v, "OBJECT"), v).otherwise(text.cast("variant"))
+    return rewrite
 
 
 def stringify_fields(df: DataFrame, fields: tuple[str, ...] = UTM_FIELDS) -> DataFrame:
-    """Make the campaign fields text; objects and absent keys are untouched."""
-    return _edit(df, lambda m: _rewrite_values(m, {f: _stringify for f in fields}))
+    """Make the campaign fields text; objects and absent keys are untouched. Numbers
+    keep the spelling of the source ``line``, which the table has to hold."""
+    spelled = _with_spelling(df, fields)
+    return _edit(spelled, lambda m: _rewrite_values(m, {f: _stringify(f) for f in fields})).drop(SPELLED)
 
 
 def integer_value(v: Column) -> Column:
@@ -199,16 +216,17 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """All cleaning steps with one map round trip: drop ``_id``, then one
     pass over the top-level values that stringifies campaign fields, coerces
     id-like integers, pads local times, empties non-list cart options and
-    wraps the top-level option, then add an empty option list where absent."""
-    rewrites = {f: _stringify for f in UTM_FIELDS}
+    wraps the top-level option, then add an empty option list where absent. The
+    table has to hold the source ``line`` too."""
+    rewrites = {f: _stringify(f) for f in UTM_FIELDS}
     rewrites.update({f: _coerce for f in INT_FIELDS})
     rewrites[LOCAL_TIME_FIELD] = _pad_time
     rewrites[CART_FIELD] = _empty_cart_options(OPTION_FIELD)
     rewrites[OPTION_FIELD] = _as_list
     names = F.array(F.lit(ID_FIELD))
-    edited = docs.withColumn("_top", _rewrite_values(
+    edited = _with_spelling(docs, UTM_FIELDS).withColumn("_top", _rewrite_values(
         F.map_filter(_as_map(F.col(DOC)), lambda k, _: ~F.array_contains(names, k)), rewrites))
-    return edited.withColumn(DOC, _rebuild(_add_missing_list(F.col("_top"), OPTION_FIELD))).drop("_top")
+    return edited.withColumn(DOC, _rebuild(_add_missing_list(F.col("_top"), OPTION_FIELD))).drop("_top", SPELLED)
 
 
 CLEAN_COLUMNS = [

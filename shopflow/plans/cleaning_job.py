@@ -3,7 +3,7 @@ out, plus the JSON-lines export of the cleaned documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators import cleaning
@@ -33,7 +33,7 @@ def clean_event_log(event_lines: DataFrame, events_path: str, counts_path: str)
         F.count_if(status == event_log.BLANK).alias("blank_records"),
         F.count_if(status.isin(event_log.MALFORMED, event_log.NOT_OBJECT)).alias("rejected_records"),
     )
-    docs = observed.where(status == event_log.KEPT).select("line_id", "doc")
+    docs = observed.where(status == event_log.KEPT).select("line_id", "doc", "line")
     written = write_table(cleaning.typed_events(cleaning.clean_documents(docs)), events_path)
     got = counts.get
     spark.createDataFrame([tuple(got[c] for c in COUNT_COLUMNS)], ", ".join(f"{c} bigint" for c in COUNT_COLUMNS)) \
@@ -44,17 +44,28 @@ def clean_event_log(event_lines: DataFrame, events_path: str, counts_path: str)
 def export_jsonl(event_lines: DataFrame, path: str) -> DataFrame:
     """Write each cleaned document as one UTF-8 JSON line (explicit nulls
     kept, non-ASCII unescaped), replacing the folder, and return ``line_id``
-    with the written document.
+    with the document as read back from the files.
 
-    Written lines carry only the document, as the warehouse load expects, so
-    the returned rows are the cleaned documents whose text was found in the
-    written files (a semi-join on the text's hash, one build row per distinct
-    document).
+    Written lines carry only the document, as the warehouse load expects. They are
+    led back to their source lines by the number of the file they are in, which
+    is that of the stored partition it was written from, and by a digest. A document
+    that is missing in the files is missing in the result.
     """
-    # Cleaned once and checkpointed: both the write and the returned rows
-    # read the checkpoint instead of parsing the log again.
-    docs = cut_lineage(cleaning.clean_documents(event_log.read_event_lines(event_lines)).select(
+    # Cleaned once and checkpointed: both the write and the links read the checkpoint
+    # instead of parsing the log again, and its partitions stay the same.
+    docs = cut_lineage(cleaning.clean_documents(event_log.read_event_lines(event_lines, with_text=True)).select(
         "line_id", F.to_json("doc").alias("json")))
     docs.select("json").write.mode("overwrite").text(path)
-    written = docs.sparkSession.read.text(path).select(F.md5("value").alias("h")).distinct()
-    return docs.join(written, F.md5(docs["json"]) == written["h"], "left_semi")
+    return written_documents(docs, path)
+
+
+def written_documents(docs: DataFrame, path: str) -> DataFrame:
+    """``line_id`` and ``json`` of the lines at ``path`` that ``docs``, a checkpointed
+    table of both, was written to."""
+    file_number = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int")
+    lines = docs.sparkSession.read.text(path).select(file_number.alias("file"), F.md5("value").alias("digest"), F.col("value").alias("json"))
+    links = docs.select(F.spark_partition_id().alias("file"), F.md5("json").alias("digest"), "line_id")
+    # Equal documents of a file are told apart by counting them.
+    place = F.row_number().over(Window.partitionBy("file", "digest").orderBy("digest"))
+    numbered = lines.withColumn("place", place).join(links.withColumn("place", place), ["file", "digest", "place"])
+    return numbered.select("line_id", "json")

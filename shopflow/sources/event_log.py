@@ -43,6 +43,24 @@ def parse_text(text: Column) -> tuple[Column, Column]:
     return valid, F.when(valid, F.get(wrapped, 0))
 
 
+# What comes before a number that isn't part of a text, from the last such number on,
+# and the number itself.
+_NUMBERS = r"""\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)"""
+
+
+def parse_spelled(text: Column) -> Column:
+    """JSON text as a VARIANT with each number as a text that keeps its spelling, such
+    as ``1.50``. The hash of the whole text stands before it, which no other text
+    in it can hold. Read values with ``as_spelled``."""
+    return F.try_parse_json(F.regexp_replace(text, F.lit(_NUMBERS), F.concat(F.lit('$1"'), F.md5(text), F.lit('$2"'))))
+
+
+def as_spelled(value: Column, text: Column) -> Column:
+    """The JSON text of a value that ``parse_spelled`` gave for ``text``."""
+    mark = F.concat(F.lit('"'), F.md5(text), F.lit('([^"]*)"'))
+    return F.regexp_replace(F.to_json(value), mark, F.lit("$1"))
+
+
 def accept_repeated_keys(df: DataFrame) -> None:
     """Lets the session parse objects that repeat a key, as JSON allows."""
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -80,10 +98,11 @@ def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFram
     return df.select(packed.alias("_row")).select("_row.*")
 
 
-def read_event_lines(event_lines: DataFrame) -> DataFrame:
+def read_event_lines(event_lines: DataFrame, with_text: bool = False) -> DataFrame:
     """One row per kept line: ``line_id`` and ``doc``, the parsed object as a
-    VARIANT."""
-    return rows_where(classify_lines(event_lines), F.col("status") == KEPT, ["line_id", "doc"])
+    VARIANT, and the ``line`` itself if asked for."""
+    columns = ["line_id", "doc", "line"] if with_text else ["line_id", "doc"]
+    return rows_where(classify_lines(event_lines), F.col("status") == KEPT, columns)
 
 
 def ingest_counts(event_lines: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def run_clean_event_log(spark: SparkSession, lines_dir: str, events_path: str, c
             F.count_if(status.isin(event_log.MALFORMED, event_log.NOT_OBJECT)).alias("rejected_records"),
         ).withColumn("batch_id", F.lit(batch_id))
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={batch_id}")
-        docs = classified.where(status == event_log.KEPT).select("line_id", "doc")
+        docs = classified.where(status == event_log.KEPT).select("line_id", "doc", "line")
         cleaned = cleaning.typed_events(cleaning.clean_documents(docs))
         cleaned.write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
         classified.unpersist()

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow import jobs
 from shopflow.operators import cleaning
+from shopflow.plans import cleaning_job
+from shopflow.session import cut_lineage
 from shopflow.sources import event_log
 from tests import reference_cleaning as ref
 
@@ -130,11 +133,34 @@ def test_campaign_fields_spelled_as_python(spark):
     docs = ['{"utm_source": 1.0, "utm_medium": 2.5}', '{"utm_source": 7, "utm_medium": true}',
             '{"utm_source": null, "utm_medium": [1, "a"]}', '{"utm_source": {"a": 1}}', '{"x": 1}',
             '{"utm_source": 12345678901234567890123}']
-    df = spark.createDataFrame(list(enumerate(docs)), "line_id bigint, line string")
-    got = {r.line_id: json.loads(r.doc) for r in
-           jobs._doc_text(cleaning.stringify_fields(event_log.read_event_lines(df))).collect()}
-    want = {i: ref.stringify(json.loads(d)) for i, d in enumerate(docs)}
+    spelled = {'{"utm_source": 1.50, "utm_medium": 1e2}': {"utm_source": "1.50", "utm_medium": "1e2"},
+               ' {"x\\"1.5": 2.0, "utm_source": [1.0, "2.50", {"a\\\\": -0.0}, []], "utm_source ": 1.50}':
+                   {'x"1.5': 2, "utm_source": '[1.0,"2.50",{"a\\\\":-0.0},[]]', "utm_source ": 1.5},
+               '{"utm_medium": 1.10, "utm_medium": 2.5E-3, "y": [3.0]}': {"utm_medium": "2.5E-3", "y": [3]}}
+    df = spark.createDataFrame(list(enumerate([*docs, *spelled])), "line_id bigint, line string")
+    texts = cleaning.stringify_fields(event_log.read_event_lines(df, with_text=True))
+    got = {r.line_id: json.loads(r.doc) for r in jobs._doc_text(texts).collect()}
+    want = dict(enumerate([*[ref.stringify(json.loads(d)) for d in docs], *spelled.values()]))
     assert got == want
+    again = {r.line_id: json.loads(r.doc) for r in jobs._doc_text(cleaning.stringify_fields(texts)).collect()}
+    assert again == want
+
+
+def test_export_returns_what_the_files_hold(spark, tmp_path):
+    """Made-up lines, two of them equal. One written line is taken out of its file."""
+    lines = ['{"a": 1}', '{"a": 2}', '{"a": 2}', "", '{"a": 3}', "x"]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string").coalesce(2)
+    path = tmp_path / "out"
+    assert {r.line_id for r in cleaning_job.export_jsonl(table, str(path)).collect()} == {0, 1, 2, 4}
+    docs = cut_lineage(spark.read.text(str(path)).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("json")).coalesce(1))
+    docs.select("json").write.text(str(tmp_path / "more"))
+    [part] = (tmp_path / "more").glob("part-*")
+    kept = part.read_text().splitlines()
+    kept.remove('{"a":2,"option":[]}')
+    (tmp_path / "less").mkdir()
+    (tmp_path / "less" / part.name).write_text("\n".join(kept) + "\n")
+    found = cleaning_job.written_documents(docs, str(tmp_path / "less")).collect()
+    assert sorted(r.json for r in found) == sorted(kept) and len({r.line_id for r in found}) == 3
 
 
 def test_text_after_a_value_and_repeated_keys(spark):

@@ -31,7 +31,7 @@ def test_checkout_fact_pushes_filter_and_prunes(spark, sf001):
 
 
 def test_cleaning_is_narrow(spark, sf001):
-    docs = event_log.read_event_lines(read_table(spark, sf001, "event_lines"))
+    docs = event_log.read_event_lines(read_table(spark, sf001, "event_lines"), with_text=True)
     plan = _plan(cleaning.typed_events(cleaning.clean_documents(docs)))
     assert "Exchange" not in plan
     assert "Python" not in plan
