@@ -378,12 +378,16 @@ def flatten_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _paths(spark, tables_dir)
 
 
+def _type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.count_types(_docs(spark, tables_dir, with_text=True))
+
+
 def profile_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_types(_paths(spark, tables_dir))
+    return profiling.profile_types(_type_counts(spark, tables_dir))
 
 
 def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_nulls(_paths(spark, tables_dir))
+    return profiling.profile_nulls(_type_counts(spark, tables_dir))
 
 
 def profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,7 +399,7 @@ def approx_profile_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_type_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_type_consistency(_paths(spark, tables_dir))
+    return profiling.profile_type_consistency(_type_counts(spark, tables_dir))
 
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ texts are those of Python's ``json`` module (``str``, ``int``, ``float``,
 ``bool``, ``NoneType``, ``list``; ``True``, ``1.5``, ``[2]``), which is how the
 shop's profile has always been reported.
 
-Reading is the one per-document step that needs Python's value printing, so
-it runs in ``mapInPandas`` over Arrow batches, one partition at a time; every
-count is then a Spark aggregate whose partial stage runs before the shuffle.
+Where value texts are wanted, documents are read in ``mapInPandas`` over Arrow
+batches, as they must be printed like Python does. Types and nulls alone are
+counted on VARIANT values, without Python. Every count is a Spark aggregate whose
+partial stage runs before the shuffle.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from itertools import chain
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.session import cut_lineage
+from shopflow.sources.event_log import accept_repeated_keys, parse_spelled
+
 TYPE_NAMES = ["str", "int", "float", "bool", "NoneType", "list"]
 OCCURRENCE_SCHEMA = "line_id bigint, field string, type string, value string, in_list boolean"
 
@@ -79,19 +83,76 @@ def flatten_paths(docs: DataFrame, json_col: str = "json") -> DataFrame:
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["members"]))
 
 
-def _occurrences(paths: DataFrame) -> DataFrame:
-    return paths.where(~F.col("in_list"))
-
-
-def profile_types(paths: DataFrame) -> DataFrame:
-    """Occurrences per path and type; list items are not counted."""
-    return _occurrences(paths).groupBy("field", "type").agg(F.count(F.lit(1)).alias("n"))
-
-
-def profile_nulls(paths: DataFrame) -> DataFrame:
-    """Explicit nulls per path, null list items included; paths without
-    nulls have no row."""
-    return paths.where(F.col("type") == "NoneType").groupBy("field").agg(F.count(F.lit(1)).alias("null_count"))
+# Levels of nesting that are first looked into; doubled until none is left.
+LEVELS = 6
+DEEPER = "deeper"
+
+
+def _inside(holder: Column) -> Column:
+    """What an object or list holds, as ``field``, ``type``, ``in_list`` and, where that
+    holds more, its ``value``; a list itself comes first. Steps are lambdas of their
+    own, as a value used twice in one is worked out twice."""
+    def read(field: Column, value: Column) -> Column:
+        return F.struct(field.alias("field"), value.alias("value"), F.schema_of_variant(value).alias("kind"))
+
+    def row(field: Column, kind: Column, in_list: bool, value: Column) -> Column:
+        return F.struct(field.alias("field"), kind.alias("type"), F.lit(in_list).alias("in_list"), value.alias("value"))
+
+    def found(in_list: bool):
+        def one(x: Column) -> Column:
+            text = F.try_variant_get(x["value"], "$", "string")
+            spelled = F.when(F.substring(text, 33, 2**31 - 1).rlike("[.eE]"), "float").otherwise("int")
+            is_list = F.startswith(x["kind"], F.lit("ARRAY"))
+            inner = F.startswith(x["kind"], F.lit("OBJECT")) | (is_list & F.lit(not in_list))
+            kind = (F.when(x["kind"] == "STRING", F.when(F.startswith(text, F.col("_mark")), spelled).otherwise("str"))
+                    .when(x["kind"] == "BIGINT", "int").when(x["kind"] == "VOID", "NoneType").when(x["kind"] == "BOOLEAN", "bool")
+                    .when(inner, None).when(is_list, "list").otherwise("float"))
+            return row(x["field"], kind, in_list, F.when(inner, x["value"]))
+        return one
+
+    field, value = holder["field"], holder["value"]
+    members = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    members = F.transform(F.transform(members, lambda e: read(F.concat_ws(".", field, e["key"]), e["value"])), found(False))
+    items = F.transform(F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda x: read(field, x)), found(True))
+    itself = row(field, F.lit("list"), False, F.lit(None).cast("variant"))
+    return F.coalesce(members, F.concat(F.array(itself), items))
+
+
+def count_types(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """``field``, ``type``, ``in_list`` and how often they occur together: what counting
+    ``flatten_paths`` gives, without reading values. ``docs`` holds the parsed ``doc``
+    and the source ``line``.
+
+    Each level opens the objects and lists found on the one before, within the
+    document's row. The counts are stored; documents nested deeper than ``levels``
+    are counted again with twice as many.
+    """
+    accept_repeated_keys(docs)
+    # A VARIANT doesn't tell whole fractions of 19 digits and more from integers.
+    long = F.col("line").rlike("[0-9]{19}")
+    value = F.when(long, parse_spelled(F.col("line"))).otherwise(F.col("doc"))
+    whole = F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("type"), value.alias("value"))
+    rows = docs.select(F.when(long, F.md5("line")).alias("_mark"), F.array(whole).alias("_level_0"))
+    for level in range(levels):
+        holders = F.filter(f"_level_{level}", lambda x: x["type"].isNull())
+        rows = rows.withColumn(f"_level_{level + 1}", F.flatten(F.transform(holders, _inside)))
+    named = lambda x: F.struct(x["field"].alias("field"), F.coalesce(x["type"], F.lit(DEEPER)).alias("type"), x["in_list"].alias("in_list"))
+    ready = [F.filter(f"_level_{level}", lambda x: x["type"].isNotNull()) for level in range(1, levels)]
+    found = rows.select(F.inline(F.transform(F.concat(*ready, F.col(f"_level_{levels}")), named)))
+    counted = cut_lineage(found.groupBy("field", "type", "in_list").agg(F.count(F.lit(1)).alias("n")))
+    return counted if counted.where(F.col("type") == DEEPER).isEmpty() else count_types(docs, 2 * levels)
+
+
+def profile_types(counts: DataFrame) -> DataFrame:
+    """Occurrences per path and type, from ``count_types``; list items are not
+    counted."""
+    return counts.where(~F.col("in_list")).select("field", "type", "n")
+
+
+def profile_nulls(counts: DataFrame) -> DataFrame:
+    """Explicit nulls per path, from ``count_types``, null list items included;
+    paths without nulls have no row."""
+    return counts.where(F.col("type") == "NoneType").groupBy("field").agg(F.sum("n").alias("null_count"))
 
 
 def _distinct_texts(paths: DataFrame) -> DataFrame:
@@ -124,11 +185,11 @@ def approx_profile_distinct(paths: DataFrame, lg_config_k: int = 14) -> DataFram
                            .alias("distinct_estimate"))
 
 
-def profile_type_consistency(paths: DataFrame) -> DataFrame:
-    """Path x type occurrence matrix, zero-filled, one column per type."""
-    occurrences = _occurrences(paths)
-    return occurrences.groupBy("field").agg(
-        *[F.count_if(F.col("type") == t).alias(t) for t in TYPE_NAMES])
+def profile_type_consistency(counts: DataFrame) -> DataFrame:
+    """Path x type occurrence matrix, from ``count_types``, zero-filled, one column
+    per type."""
+    return profile_types(counts).groupBy("field").agg(
+        *[F.coalesce(F.sum(F.when(F.col("type") == t, F.col("n"))), F.lit(0)).alias(t) for t in TYPE_NAMES])
 
 
 def profile_report(paths: DataFrame) -> DataFrame:
@@ -160,12 +221,13 @@ def export_profile(paths: DataFrame, folder: str) -> DataFrame:
     """Write the four metric tables as CSV with headers, and the combined
     report as CSV and as tab-separated text, each replacing earlier output.
     Missing counts are written blank. Returns the combined report."""
-    profile_types(paths).write.mode("overwrite").option("header", True).csv(f"{folder}/types")
-    profile_nulls(paths).withColumnRenamed("null_count", "Null Count").write.mode("overwrite") \
+    counts = cut_lineage(paths.groupBy("field", "type", "in_list").agg(F.count(F.lit(1)).alias("n")))
+    profile_types(counts).write.mode("overwrite").option("header", True).csv(f"{folder}/types")
+    profile_nulls(counts).withColumnRenamed("null_count", "Null Count").write.mode("overwrite") \
         .option("header", True).csv(f"{folder}/null_counts")
     profile_distinct(paths).withColumnRenamed("distinct_count", "Distinct Count").write.mode("overwrite") \
         .option("header", True).csv(f"{folder}/distinct_counts")
-    profile_type_consistency(paths).write.mode("overwrite").option("header", True).csv(f"{folder}/type_consistency")
+    profile_type_consistency(counts).write.mode("overwrite").option("header", True).csv(f"{folder}/type_consistency")
     report = profile_report(paths)
     headed = report.withColumnRenamed("null_count", "Null Count").withColumnRenamed("distinct_count", "Distinct Count")
     headed.write.mode("overwrite").option("header", True).csv(f"{folder}/report_csv")
