@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopflow import jobs
-from shopflow.plans import daily_fact, dimensions, facts
-from shopflow.sources.tables import read_table
+from shopflow.plans import daily_fact, dimensions, facts, warehouse
+from shopflow.sources.tables import load_sources, read_table
 from shopflow.streaming import cleaning as cleaning_stream
 from shopflow.streaming import sales as sales_stream
 from tests.conftest import rows_of_spark
@@ -47,7 +47,7 @@ def test_stream_sales_restart_matches_batch(spark, tables, request):
     paths, table, bounds = _split(tables_dir, "summary", landing, 2)
     rates = read_table(spark, tables_dir, "currency_exchange")
     location = read_table(spark, tables_dir, "location")
-    run = lambda: sales_stream.run_sales_by_country(
+    run = lambda: sales_stream.run_sales_by_country(
         spark, str(landing), rates, location, str(scratch / "report"), str(scratch / "checkpoint"))
     _write_part(table, bounds, 0, paths[0])
     run().collect()
@@ -65,7 +65,7 @@ def test_stream_clean_restart_matches_batch(spark, tables, request):
     landing = scratch / "landing"
     landing.mkdir()
     paths, table, bounds = _split(tables_dir, "event_lines", landing, 2)
-    run = lambda: cleaning_stream.run_clean_event_log(
+    run = lambda: cleaning_stream.run_clean_event_log(
         spark, str(landing), str(scratch / "events"), str(scratch / "counts"), str(scratch / "checkpoint"))
     _write_part(table, bounds, 0, paths[0])
     run().collect()
@@ -123,6 +123,26 @@ def test_materialize_warehouse(spark, sf001):
     assert sources["summary"] == read_table(spark, sf001, "summary").count()
 
 
+def test_stopped_rebuild_changes_nothing(spark, odd, tmp_path, monkeypatch):
+    """All tables are those of one build, and one that ends half-way isn't seen."""
+    root = str(tmp_path / "warehouse")
+    assert warehouse.stored_warehouse(spark, root) == {}
+    sources = load_sources(spark, odd)
+    rows = lambda written: {name: rows_of_spark(table) for name, table in written.items()}
+    first = rows(warehouse.write_warehouse(sources, root))
+    assert len(first) == 17
+    fewer = sources | {"summary": sources["summary"].where("time_stamp % 2 = 0"), "product": sources["product"].limit(5)}
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse.reports, "sales_by_month", lambda sales: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.write_warehouse(fewer, root)
+    assert rows(warehouse.stored_warehouse(spark, root)) == first
+    second = rows(warehouse.write_warehouse(fewer, root))
+    assert second == rows(warehouse.stored_warehouse(spark, root)) and second["fact_behavior"] != first["fact_behavior"]
+    assert rows(warehouse.write_warehouse(sources, root)) == first
+    assert {path.name for path in (tmp_path / "warehouse").iterdir()} == {"a", "b", "builds"}
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_option_choices_give_the_same_dimensions(spark, tables, request):
     summary = read_table(spark, request.getfixturevalue(tables), "summary")
