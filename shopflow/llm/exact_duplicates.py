@@ -23,9 +23,9 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def blocks_of(text: Column, size: int = BLOCK_CHARACTERS) -> Column:
-    """The text in pieces of ``size`` characters; an empty text has one."""
-    last = F.greatest(F.ceil(F.length(text) / size) - 1, F.lit(0)).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(text, i * size + 1, F.lit(size)))
+    """The text in pieces of ``size`` characters; an empty text has one. It is cut in
+    one pass, so the time grows with its length."""
+    return F.when(F.length(text) <= size, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), 0))
 
 
 def _numbered(symbols: DataFrame, columns: list[str]) -> DataFrame:
