@@ -50,9 +50,7 @@ def test_other_columns_change_nothing(documents, name):
         assert plain.count() == wide.count()
     else:
         assert rows_of_spark(plain) == rows_of_spark(wide)
-        # Near duplicates are told apart by their ids; all others by row.
-        rows = documents.select("doc_id").dropna().distinct() if name == "near duplicates" else documents
-        assert plain.count() == rows.count()
+        assert plain.count() == documents.count()
 
 
 @pytest.mark.parametrize("name", OPERATORS)
