@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from shopflow.llm import exact_duplicates, language, near_duplicates, packing, toxicity
-from shopflow.session import checkpoint_dir, cut_lineage
+from shopflow.llm.rows import has_unique_ids, numbered
+from shopflow.session import checkpoint_dir
 
 # A language is trusted if it has this share of the likelihood.
 LEAST_CERTAINTY = 0.5
@@ -22,12 +22,10 @@ ROW = "_row_key"
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Adds a number that only one row has, rising with ``doc_id``: the id itself
     if every row has its own, else the place in their order, rows without an id
-    last. Places are stored with the rows, as another run could deal them anew."""
-    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is null or n > 1")
-    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and unclear.isEmpty():
+    last."""
+    if has_unique_ids(docs, "doc_id"):
         return docs.withColumn(ROW, F.col("doc_id").cast("long"))
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return cut_lineage(ordered.withColumn(ROW, F.monotonically_increasing_id()))
+    return numbered(docs, "doc_id", "text", ROW)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
