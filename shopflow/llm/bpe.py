@@ -29,7 +29,9 @@ SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 # Encoded words a Python worker remembers; it forgets those unused for longest.
+# Longer ones are encoded anew each time, so the memory that all take is bounded.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_LENGTH = 64
 
 
 def byte_alphabet() -> list[str]:
@@ -60,8 +62,8 @@ class BytePairs:
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         # Words recur with other punctuation around them, so both are remembered.
-        self.word = lru_cache(REMEMBERED_WORDS)(self.merge)
-        self.piece = lru_cache(REMEMBERED_WORDS)(self.encode_piece)
+        self.short_word = lru_cache(REMEMBERED_WORDS)(self.merge)
+        self.short_piece = lru_cache(REMEMBERED_WORDS)(self.encode_piece)
 
     def merge(self, word: str) -> bytes:
         """Joins the neighbours with the best rank until no pair has one.
@@ -91,6 +93,12 @@ class BytePairs:
                 heapq.heappush(queue, ranks[pair] * n + h)
         return array("i", [s for s in symbols if s >= 0]).tobytes()
 
+    def word(self, word: str) -> bytes:
+        return (self.short_word if len(word) <= REMEMBERED_LENGTH else self.merge)(word)
+
+    def piece(self, text: str) -> bytes:
+        return (self.short_piece if len(text) <= REMEMBERED_LENGTH else self.encode_piece)(text)
+
     def encode_piece(self, text: str) -> bytes:
         """Ids of text without white space."""
         if text.isascii() and text.isalpha():
@@ -105,7 +113,9 @@ class BytePairs:
             elif part:
                 # Sigma is lower-cased alike at the end of a word and within it.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found.extend(map(self.piece, SPACES.split(part) if SEPARATORS.search(part) else part.split()))
+                pieces = SPACES.split(part) if SEPARATORS.search(part) else part.split()
+                short = max(map(len, pieces), default=0) <= REMEMBERED_LENGTH
+                found.extend(map(self.short_piece if short else self.piece, pieces))
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
     def encode(self, text: str) -> list[int]:

@@ -30,6 +30,14 @@ def test_odd_texts():
         same(text)
 
 
+def test_long_words_are_not_remembered():
+    same("short " + "ab" * 500 + " " + "1x" * 500)
+    before = PAIRS.short_piece.cache_info().currsize, PAIRS.short_word.cache_info().currsize
+    same("short " + "ba" * 500 + " " + "x!" * 500 + " short")
+    after = PAIRS.short_piece.cache_info().currsize, PAIRS.short_word.cache_info().currsize
+    assert after[0] == before[0] and after[1] <= before[1] + 2
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.text(alphabet=st.one_of(st.sampled_from("abcdefgTHEin' \n<|>éßñ0"), st.characters(exclude_categories=["Cs", "Cn", "Co"], max_codepoint=0x2FFF)), max_size=60))
 def test_any_text(text):
