@@ -25,8 +25,10 @@ LENGTHS = (1024, 2048, 4096, 8192)
 # again at this length.
 ATTENTION_LENGTH = 32_768
 WINDOW_BYTES = 16 << 20
-# Sequences less full than this are packed again with the next window.
+# Sequences less full than this are packed again with the next windows, until
+# their oldest piece has waited for so many.
 FULL = 0.98
+MOST_WAITS = 2
 
 
 def cost(length: int) -> float:
@@ -78,25 +80,27 @@ def _packed(lengths: Sequence[int], kind: pa.DataType):
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
-        number = TaskContext.get().partitionId() << 33
+        number, window = TaskContext.get().partitionId() << 33, 0
 
         def sequences(last: bool) -> pa.RecordBatch:
-            nonlocal waiting, number
+            nonlocal waiting, number, window
             now, waiting, rows = waiting, [], []
-            for capacity, own in pack([len(text) + 1 for _, _, text in now], lengths):
+            for capacity, own in pack([len(text) + 1 for _, _, text, _ in now], lengths):
                 length = sum(len(now[i][2]) + 1 for i in own)
-                if not last and length < FULL * capacity:
+                waited = window - min(now[i][3] for i in own)
+                if not last and length < FULL * capacity and waited < MOST_WAITS:
                     waiting += [now[i] for i in own]
                     continue
                 rows.append((number, capacity, length, [{"id": now[i][0], "start": now[i][1], "text": now[i][2]} for i in own]))
                 number += 1
+            window += 1
             return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows) if rows else [[]] * 4, schema)], schema=schema)
 
         size = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = (text.as_py() or "").encode()
-                waiting += [(doc_id, start, piece) for start, piece in pieces(text, max(lengths))]
+                waiting += [(doc_id, start, piece, window) for start, piece in pieces(text, max(lengths))]
                 size += len(text) + 1
                 if size >= WINDOW_BYTES:
                     yield sequences(last=False)

@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shopflow.llm import packing
 from shopflow.llm.packing import pack, pack_documents
 
 
@@ -31,3 +35,22 @@ def test_texts_come_back(spark):
     assert len(texts.pop(4)) == 2 * len(rows[4][1])
     assert texts == {i: t or "" for i, t in rows if i != 4}
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_holds_back_few_windows(monkeypatch):
+    """Texts that leave two fifths of every sequence free are released all the same."""
+    monkeypatch.setattr(packing, "WINDOW_BYTES", 100_000)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    read = 0
+
+    def batches():
+        nonlocal read
+        for i in range(400):
+            read += 1
+            yield pa.record_batch({"id": [i], "text": ["x" * 5001]})
+
+    released, most = [], 0
+    for batch in packing._packed((1024, 8192), pa.int64())(batches()):
+        released += [piece["id"] for own in batch.column(3).to_pylist() for piece in own]
+        most = max(most, read - len(released))
+    assert sorted(released) == list(range(400)) and most <= 3 * 20
