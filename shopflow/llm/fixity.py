@@ -9,7 +9,7 @@ grows with the damage and not with the archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.session import cut_lineage
@@ -22,22 +22,30 @@ ARCHIVE_RECORDS = 20_000
 
 def archive_records(pages: DataFrame, archives: int) -> DataFrame:
     """Fetched pages as records of web archives (WARC 1.0): ``archive``,
-    ``offset``, ``length`` and ``record``. A page without an address or a body
-    has an empty one; pages are ordered by ``page_id`` within an archive."""
+    ``page_id`` and ``record``. A page without an address or a body has an
+    empty one."""
     body = F.coalesce("html", F.lit(""))
     record = F.concat(
         F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
-    records = pages.select(F.pmod(F.xxhash64("page_id"), F.lit(archives)).alias("archive"), "page_id", record.alias("record"))
-    length = F.octet_length("record").cast("long")
-    before = Window.partitionBy("archive").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return records.select("archive", F.coalesce(F.sum(length).over(before), F.lit(0)).alias("offset"), length.alias("length"), "record")
+    archive = F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(archives))
+    return pages.select(archive.alias("archive"), "page_id", record.alias("record"))
+
+
+def digest(record: Column) -> Column:
+    return F.sha2(record.cast("binary"), 256)
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """``archive``, ``offset``, ``length`` and ``digest`` of each record."""
-    return records.select("archive", "offset", "length", F.sha2(F.col("record").cast("binary"), 256).alias("digest"))
+    """``length`` and ``digest`` in place of each ``record``, and its ``offset``.
+
+    Records lie in their archive by ``page_id``, then by digest. They are hashed
+    where they are read, so only digests are moved and sorted. Other columns stay.
+    """
+    hashed = records.withColumns({"length": F.octet_length("record").cast("long"), "digest": digest(F.col("record"))}).drop("record")
+    before = Window.partitionBy("archive").orderBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return hashed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
 def _wider(nodes: DataFrame, bits: int) -> DataFrame:
@@ -59,7 +67,8 @@ def audit_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     Both are tables of ``record_hashes``. Rows without an archive or an offset
     are left out. Replicas that agree, or are both empty, give no row.
     """
-    leaves = [cut_lineage(x.where("archive is not null and offset is not null").dropDuplicates(["archive", "offset", "digest"])) for x in (left, right)]
+    leaves = [cut_lineage(x.where("archive is not null and offset is not null").select("archive", "offset", "length", "digest")
+                          .dropDuplicates(["archive", "offset", "digest"])) for x in (left, right)]
     last = max(x.agg(F.max("offset")).first()[0] or 0 for x in leaves)
     levels = [[cut_lineage(_wider(x.select("archive", F.col("offset").alias("at"), F.concat_ws("/", F.col("length").cast("string"), "digest").alias("digest")), RANGE_BITS))
                for x in leaves]]
