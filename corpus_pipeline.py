@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm import exact_duplicates, language, near_duplicates, packing, toxicity
 from shopflow.llm.rows import has_unique_ids, numbered
+from shopflow.llm.sampling import held_out
 from shopflow.session import checkpoint_dir
 
 # A language is trusted if it has this share of the likelihood.
@@ -40,10 +41,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the model can tell."""
+    """Documents in a language that the model can tell and whose words it knows.
+    It learns from four in five; the others show how many words that takes."""
     rows = with_row_key(docs)
-    predicted = language.fit(rows).predict(rows, ROW)
-    return without(rows, predicted.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY)))
+    model = language.fit(rows.where(~held_out(ROW)), ROW)
+    least = model.least_familiar(rows.where(held_out(ROW)), ROW)
+    predicted = model.predict(rows, ROW).join(F.broadcast(least), "lang_pred", "left")  # a row for each language
+    return without(rows, predicted.where(
+        (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY) | (F.col("familiar") < F.col("least"))))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ The model holds, for each language, the log frequency of common words and of
 sequences of one to five characters. A word it knows counts with its own
 frequencies. Any other word backs off: it counts with the mean of its known
 five-character sequences, or if it has none those of four, and so on down.
+
+One language always comes out best, also for a text in none of them. What tells
+is how many of its words the language has: ``least_familiar`` learns from
+labelled texts how few that may be.
 """
 
 from __future__ import annotations
@@ -29,6 +33,11 @@ LONGEST = 5
 SAMPLE_ROWS = 4_000
 ENTRIES = 50_000
 SMOOTHING = 0.5
+# A text needs this share of the familiar words that all but this share of the
+# texts in its language have.
+LEAST_SHARE, ODD_TEXTS = 2 / 3, 0.01
+# Familiar words counted on top, so that a word or two decide nothing.
+GIVEN_WORDS = 2
 
 
 @dataclass
@@ -92,6 +101,8 @@ class LanguageModel:
     languages: list[str]
     keys: list[np.ndarray]
     weights: list[np.ndarray]
+    # The log frequency, by language, of a word that the language doesn't have.
+    absent: np.ndarray
 
     def look_up(self, length: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each hash is known, and the weights of those that are."""
@@ -102,10 +113,12 @@ class LanguageModel:
         known = keys[at] == hashes
         return known, self.weights[length][at[known]]
 
-    def word_weights(self, found: Vocabulary) -> np.ndarray:
+    def word_weights(self, found: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of words by language, and whether the language has them."""
         weights = np.zeros((len(found.hashes), len(self.languages)))
         known, own = self.look_up(0, found.hashes)
         weights[known] = own
+        familiar = known[:, None] & (weights > self.absent)
         left = np.flatnonzero(~known)
         for length in range(LONGEST, 0, -1):
             if not len(left):
@@ -117,12 +130,13 @@ class LanguageModel:
                 total = np.bincount(owner[known], own[:, k], minlength=len(left))
                 weights[left[n > 0], k] = total[n > 0] / n[n > 0]
             left = left[n == 0]
-        return weights
+        return weights, familiar
 
     def predict(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``id_col``, ``lang_pred`` and ``score``, the language's share of the
-        likelihood, for every row. A text that is NULL or has no letter is
-        ``und`` and scores 0, as all are if the model knows no language."""
+        """``id_col``, ``lang_pred``, ``score``, the language's share of the
+        likelihood, and ``familiar``, the share of the words that the language
+        is known to have (``GIVEN_WORDS`` more included), for every row. A text that is NULL or has no letter is
+        ``und`` with 0 for both, as all are if the model knows no language."""
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,26 +145,38 @@ class LanguageModel:
             for batch in batches:
                 letters = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\pL"), False).to_numpy(zero_copy_only=False)
                 for at, n, found in vocabularies(batch.column(1)):
-                    weights = model.word_weights(found)[found.word]
+                    weights, familiar = (x[found.word] for x in model.word_weights(found))
                     total = np.stack([np.zeros(n)] + [np.bincount(found.text, w, minlength=n) for w in weights.T], axis=1)[:, 1:]
                     told = letters[at:at + n] & bool(model.languages)
-                    best, score = np.full(n, len(names) - 1), np.zeros(n)
+                    best, score, share = np.full(n, len(names) - 1), np.zeros(n), np.zeros(n)
                     if model.languages:
                         likelihood = np.exp(total - total.max(axis=1, keepdims=True))
                         best[told] = total.argmax(axis=1)[told]
                         score[told] = (1 / likelihood.sum(axis=1))[told]
-                    yield pa.record_batch([batch.column(0).slice(at, n), pa.array(names[best], pa.string()), score],
-                                          names=[id_col, "lang_pred", "score"])
+                        own = told[found.text] & familiar[np.arange(len(familiar)), np.minimum(best, len(model.languages) - 1)[found.text]]
+                        share = (np.bincount(found.text, own, minlength=n) + GIVEN_WORDS) / (np.bincount(found.text, minlength=n) + GIVEN_WORDS) * told
+                    yield pa.record_batch([batch.column(0).slice(at, n), pa.array(names[best], pa.string()), score, share],
+                                          names=[id_col, "lang_pred", "score", "familiar"])
 
         kind = documents.schema[id_col].dataType.simpleString()
         return documents.select(id_col, F.col(text_col).alias("text")).mapInArrow(
-            predictions, f"`{id_col}` {kind}, lang_pred string, score double")
+            predictions, f"`{id_col}` {kind}, lang_pred string, score double, familiar double")
+
+    def least_familiar(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+        """``lang_pred`` and ``least``, the share of familiar words below which a
+        text isn't in that language. ``documents`` are labelled ones that the
+        model was not fitted on; a language without any has no row."""
+        labelled = documents.where(F.col(lang_col).isNotNull()).select(
+            F.struct(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).alias("own"), F.col(text_col).alias("text"))
+        right = self.predict(labelled, "own").where("own.lang = lang_pred")
+        return right.groupBy("lang_pred").agg((F.percentile_approx("familiar", ODD_TEXTS) * LEAST_SHARE).alias("least"))
 
 
 def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learns from up to about ``sample_rows`` documents of each language. Rows
-    without a text or a language teach nothing."""
+        sample_rows: int = SAMPLE_ROWS, entries: int = ENTRIES) -> LanguageModel:
+    """Learns the ``entries`` commonest words, and sequences of each length, from
+    up to about ``sample_rows`` documents of each language. Rows without a text
+    or a language teach nothing."""
     known = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
     languages = sorted(row.lang for row in known.select("lang").distinct().collect())
@@ -158,9 +184,9 @@ def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
         _counts(languages), "length long, key long, language long, n long")
     columns = [F.sum(F.when(F.col("language") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(len(languages))]
     sums = cut_lineage(counts.groupBy("length", "key").agg(F.sum("n").alias("n"), *columns))
-    top = [sums.where(F.col("length") == k).orderBy(F.desc("n"), "key").limit(ENTRIES) for k in range(LONGEST + 1)]
+    top = [sums.where(F.col("length") == k).orderBy(F.desc("n"), "key").limit(entries) for k in range(LONGEST + 1)]
     table = reduce(DataFrame.unionByName, top).toPandas()
-    keys, weights = [], []
+    keys, weights, absent = [], [], np.zeros(len(languages))
     for length in range(LONGEST + 1):
         own = table[table.length == length]
         hashes = own.key.to_numpy().astype(np.int64).view(np.uint64)
@@ -168,7 +194,9 @@ def fit(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
         order = np.argsort(hashes)
         keys.append(hashes[order])
         weights.append(np.log(n / n.sum(axis=0))[order] if len(own) else n)
-    return LanguageModel(languages, keys, weights)
+        if length == 0 and len(own):
+            absent = np.log(SMOOTHING / n.sum(axis=0))
+    return LanguageModel(languages, keys, weights, absent)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shopflow.llm.sampling import held_out
 
 
 def test_stages_keep_clean_documents(spark):
@@ -41,3 +43,18 @@ def test_toxic_texts_without_an_id_are_dropped(spark):
     assert dropped.count() > 0
     nameless = dropped.withColumn("doc_id", F.lit(None).cast("long")).select(docs.columns)
     assert corpus_pipeline.drop_toxic(spark, docs.unionByName(nameless), folder).where("doc_id is null").count() == 0
+
+
+def test_other_languages_are_dropped(spark):
+    """Made-up texts in a language without labels, and of random letters."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    letters = random.Random(5)
+    noise = " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40))
+    italian = ("Il governo ha annunciato ieri che la nuova legge sulla scuola entrerà in vigore a settembre, dopo una lunga "
+               "discussione in parlamento con tutti i partiti, mentre gli studenti aspettano ancora una risposta chiara.")
+    others = spark.createDataFrame([(-1, noise, None), (-2, italian, None), (-3, None, None), (-4, "12 + 3", None)], docs.schema)
+    kept = corpus_pipeline.drop_unknown_language(spark, docs.unionByName(others), folder)
+    assert kept.where("doc_id < 0").count() == 0
+    clean = docs.where(held_out() & F.col("lang").isNotNull() & F.col("text").rlike("[A-Za-z]"))
+    assert clean.join(kept, "doc_id", "left_semi").count() >= 0.99 * clean.count()
