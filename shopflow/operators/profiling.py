@@ -30,6 +30,8 @@ from shopflow.session import cut_lineage
 from shopflow.sources.event_log import accept_repeated_keys, parse_spelled
 
 TYPE_NAMES = ["str", "int", "float", "bool", "NoneType", "list"]
+# Text whose occurrences are held at once, which take some fifty times as much memory.
+READ_CHARS = 1 << 19
 OCCURRENCE_SCHEMA = "line_id bigint, field string, type string, value string, in_list boolean"
 
 
@@ -64,10 +66,16 @@ def plain(value, in_list: bool) -> tuple:
 
 def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     spelled = lambda keys: ".".join(keys).encode("utf-8", "backslashreplace").decode()
+    columns = ["line_id", "field", "type", "value", "in_list"]
     for batch in batches:
-        rows = [(line_id, spelled(keys), *rest) for line_id, text in zip(batch["line_id"], batch["json"])
-                for keys, *rest in json.loads(text, object_pairs_hook=Members)]
-        yield pd.DataFrame(rows, columns=["line_id", "field", "type", "value", "in_list"])
+        rows, size = [], 0
+        for line_id, text in zip(batch["line_id"], batch["json"]):
+            rows += [(line_id, spelled(keys), *rest) for keys, *rest in json.loads(text, object_pairs_hook=Members)]
+            size += len(text)
+            if size >= READ_CHARS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
 
 def flatten_paths(docs: DataFrame, json_col: str = "json") -> DataFrame:
