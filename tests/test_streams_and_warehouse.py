@@ -11,9 +11,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow import jobs
 from shopflow.plans import daily_fact, dimensions, facts, warehouse
+from shopflow.session import cut_lineage
 from shopflow.sources.tables import load_sources, read_table
 from shopflow.streaming import cleaning as cleaning_stream
 from shopflow.streaming import sales as sales_stream
@@ -150,3 +152,14 @@ def test_option_choices_give_the_same_dimensions(spark, tables, request):
     for build in (dimensions.dim_alloy, dimensions.dim_diamond, dimensions.dim_pearl, dimensions.dim_stone,
                   dimensions.dim_shape, dimensions.dim_quality, dimensions.dim_collection):
         assert rows_of_spark(build(choices)) == rows_of_spark(build(summary))
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: disk.getAllFiles().mkString(" ").count("shuffle_")
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert rows.count() == 7
+    before = shuffles()
+    stored = cut_lineage(rows)
+    assert shuffles() <= before
+    assert sorted(stored.collect()) == sorted(rows.collect()) == sorted(rows.collect())
