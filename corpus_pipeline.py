@@ -33,11 +33,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select(ROW), ROW, "left_anti").drop(ROW)
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Each document as the ``row`` that its ``text`` belongs to. A model gives it
+    back beside its answer, so that no text has to be moved for a join."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the model learned from ``labels`` doesn't take for toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    rows = with_row_key(docs)
-    return without(rows, toxicity.fit(rows, labels).score(rows, ROW).where("score >= 0.5"))
+    return toxicity.fit(docs, labels).score(whole(docs), "row").where("score < 0.5").select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,9 +51,10 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
     rows = with_row_key(docs)
     model = language.fit(rows.where(~held_out(ROW)), ROW)
     least = model.least_familiar(rows.where(held_out(ROW)), ROW)
-    predicted = model.predict(rows, ROW).join(F.broadcast(least), "lang_pred", "left")  # a row for each language
-    return without(rows, predicted.where(
-        (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_CERTAINTY) | (F.col("familiar") < F.col("least"))))
+    predicted = model.predict(whole(rows), "row").join(F.broadcast(least), "lang_pred", "left")  # a row for each language
+    return predicted.where(
+        (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY)
+        & (F.col("least").isNull() | (F.col("familiar") >= F.col("least")))).select("row.*").drop(ROW)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

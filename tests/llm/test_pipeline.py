@@ -58,3 +58,12 @@ def test_other_languages_are_dropped(spark):
     assert kept.where("doc_id < 0").count() == 0
     clean = docs.where(held_out() & F.col("lang").isNotNull() & F.col("text").rlike("[A-Za-z]"))
     assert clean.join(kept, "doc_id", "left_semi").count() >= 0.99 * clean.count()
+
+
+def test_scored_texts_are_not_moved(spark):
+    """Stages that judge each text alone drop it where it is read."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_unknown_language):
+        plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning(_row_key" not in plan and "LeftAnti" not in plan
