@@ -16,9 +16,11 @@ import unicodedata
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,14 @@ from pyspark.sql import functions as F
 # The characters that the normalisation turns into a space.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Python's own split takes these for white space too, the normalisation doesn't.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 # Encoded words a Python worker remembers; it forgets those unused for longest.
 # Longer ones are encoded anew each time, so the memory that all take is bounded.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 64
+# Bytes of text, or tokens, that are worked on at once.
+PORTION = 4_000_000
 
 
 def byte_alphabet() -> list[str]:
@@ -42,55 +46,84 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
 
 
+def in_portions(work: Callable[[pa.Array], pa.Array], values: pa.Array, lengths: pa.Array) -> pa.Array:
+    """Applies ``work`` to slices whose lengths add up to about PORTION each."""
+    parts = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // PORTION
+    starts = np.unique(parts, return_index=True)[1].tolist() or [0]
+    return pa.concat_arrays([work(values[i:j]) for i, j in zip(starts, [*starts[1:], len(values)])])
+
+
 class BytePairs:
-    """Turns text into token ids and back. Ids travel as the bytes of 32-bit
-    integers, which join quickly and take little memory."""
+    """Turns texts into token ids and back."""
 
     def __init__(self, definition: str):
         definition = json.loads(definition)
         model = definition["model"]
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self.size = len(ids)
-        # The rank of a pair of neighbours, and the symbol that a rank makes.
-        self.ranks = {ids[left] * self.size + ids[right]: rank for rank, (left, right) in enumerate(model["merges"])}
+        # For each left neighbour the ranks of its pairs, and the symbol that a rank makes.
+        # The last one stays empty: it is that of symbol -1, which is joined already.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(model["merges"]):
+            self.ranks[ids[left]][ids[right]] = rank
         self.merged = [ids[left + right] for left, right in model["merges"]]
         self.first = [ids[c] for c in byte_alphabet()]
         self.last = [ids[c + suffix] for c in byte_alphabet()]
-        self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
-        self.strings = {i: s for s, i in [*ids.items(), *self.special.items()]}
+        special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+        # Special tokens are pieces after a space, which no other piece holds.
+        self.special = {" " + content: i for content, i in special.items()}
+        strings = {i: s for s, i in [*ids.items(), *special.items()]}
+        self.strings = pa.array(map(strings.get, range(max(strings) + 1)), pa.string())
         split = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
-        self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.apart = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         # Words recur with other punctuation around them, so both are remembered.
-        self.short_word = lru_cache(REMEMBERED_WORDS)(self.merge)
+        self.short_word = lru_cache(REMEMBERED_WORDS)(self.merge_short)
         self.short_piece = lru_cache(REMEMBERED_WORDS)(self.encode_piece)
 
+    def merge_short(self, word: str) -> bytes:
+        """Joins the neighbours with the best rank until no pair has one."""
+        data, all_ranks, merged = word.encode(), self.ranks, self.merged
+        none = len(merged)
+        symbols = [self.first[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
+        ranks = [all_ranks[left].get(right, none) for left, right in zip(symbols, symbols[1:])]
+        ranks.append(none)
+        while (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            symbols[i] = symbol = merged[rank]
+            del symbols[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = all_ranks[symbols[i - 1]].get(symbol, none)
+            if i + 1 < len(symbols):
+                ranks[i] = all_ranks[symbol].get(symbols[i + 1], none)
+        return array("i", symbols).tobytes()
+
     def merge(self, word: str) -> bytes:
-        """Joins the neighbours with the best rank until no pair has one.
+        """The same for words of any length, without a search for each pair.
 
         Symbols form a doubly linked list. The queue holds ranks and places in
         one number; an entry is skipped if its place has another pair by now.
         """
         data = word.encode()
-        n, size, ranks = len(data), self.size, self.ranks
+        n, ranks = len(data), self.ranks
         symbols = [self.first[b] for b in data]
         symbols[-1] = self.last[data[-1]]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [ranks[pair] * n + i for i in range(n - 1) if (pair := symbols[i] * size + symbols[i + 1]) in ranks]
+        queue = [rank * n + i for i in range(n - 1) if (rank := ranks[symbols[i]].get(symbols[i + 1])) is not None]
         heapq.heapify(queue)
         while queue:
             rank, i = divmod(heapq.heappop(queue), n)
             j = after[i]
-            if j >= n or ranks.get(symbols[i] * size + symbols[j]) != rank:
+            if j >= n or ranks[symbols[i]].get(symbols[j]) != rank:
                 continue
             symbols[i], symbols[j] = self.merged[rank], -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (pair := symbols[i] * size + symbols[k]) in ranks:
-                    heapq.heappush(queue, ranks[pair] * n + i)
-            if (h := before[i]) >= 0 and (pair := symbols[h] * size + symbols[i]) in ranks:
-                heapq.heappush(queue, ranks[pair] * n + h)
+                if (rank := ranks[symbols[i]].get(symbols[k])) is not None:
+                    heapq.heappush(queue, rank * n + i)
+            if (h := before[i]) >= 0 and (rank := ranks[symbols[h]].get(symbols[i])) is not None:
+                heapq.heappush(queue, rank * n + h)
         return array("i", [s for s in symbols if s >= 0]).tobytes()
 
     def word(self, word: str) -> bytes:
@@ -100,30 +133,55 @@ class BytePairs:
         return (self.short_piece if len(text) <= REMEMBERED_LENGTH else self.encode_piece)(text)
 
     def encode_piece(self, text: str) -> bytes:
-        """Ids of text without white space."""
+        """Ids of text without white space, as the bytes of 32-bit integers."""
         if text.isascii() and text.isalpha():
             return self.word(text)
+        if text in self.special:
+            return array("i", [self.special[text]]).tobytes()
         return b"".join(map(self.word, self.words.findall(text)))
 
-    def token_array(self, text: str) -> np.ndarray:
-        found: list[bytes] = []
+    def pieces(self, text: str) -> list[str]:
+        """The normalised text cut at white space and around special tokens."""
+        found: list[str] = []
         for k, part in enumerate(self.apart.split(text) if self.apart else [text]):
             if k % 2:
-                found.append(array("i", [self.special[part]]).tobytes())
+                found.append(" " + part)
             elif part:
                 # Sigma is lower-cased alike at the end of a word and within it.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                pieces = SPACES.split(part) if SEPARATORS.search(part) else part.split()
-                short = max(map(len, pieces), default=0) <= REMEMBERED_LENGTH
-                found.extend(map(self.short_piece if short else self.piece, pieces))
-        return np.frombuffer(b"".join(found), dtype=np.int32)
+                found += SPACES.split(part) if any(c in part for c in SEPARATORS) else part.split()
+        return found
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text; NULL gives no ids."""
+        return in_portions(self.encode_portion, texts, pc.binary_length(texts))
+
+    def encode_portion(self, texts: pa.Array) -> pa.Array:
+        """Looks up each distinct piece of the texts once."""
+        pieces = [self.pieces(text or "") for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+        coded = pa.array(chain.from_iterable(pieces), pa.string()).dictionary_encode()
+        known = [self.piece(piece) for piece in coded.dictionary.to_numpy(zero_copy_only=False)]
+        starts = np.cumsum([0, *map(len, known)]) // 4
+        ids = pa.array(np.frombuffer(b"".join(known), np.int32))
+        each = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids).take(coded.indices)
+        return pa.ListArray.from_arrays(each.offsets.take(pa.array(ends)), each.values)
+
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        """A text for each list of ids; NULL gives an empty text."""
+        return in_portions(self.decode_portion, ids, pc.list_value_length(ids))
+
+    def decode_portion(self, ids: pa.Array) -> pa.Array:
+        """Vocabulary strings, with a space between as the file names no decoder."""
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *lengths], dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.strings.take(ids.flatten())), " ")
 
     def encode(self, text: str) -> list[int]:
-        return self.token_array(text).tolist()
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
 
     def decode(self, ids: list[int]) -> str:
-        """Vocabulary strings, with a space between as the file names no decoder."""
-        return " ".join(map(self.strings.__getitem__, ids))
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
 
 
 @lru_cache(maxsize=2)
@@ -142,10 +200,7 @@ def encoder(spark: SparkSession, vocabulary: str) -> Callable[[Column | str], Co
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        pairs = _loaded(shared.value)
-        rows = [pairs.token_array(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+        return _loaded(shared.value).encode_all(texts)
 
     return token_ids
 
@@ -156,19 +211,34 @@ def decoder(spark: SparkSession, vocabulary: str) -> Callable[[Column | str], Co
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        pairs = _loaded(shared.value)
-        return pa.array([pairs.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in ids], pa.string())
+        return _loaded(shared.value).decode_all(ids)
 
     return text
 
 
+def round_trip(spark: SparkSession, vocabulary: str) -> Callable[[Column | str], Column]:
+    """A column function from text to its token ids and the text they decode to.
+
+    Where a query uses both, Spark would run ``encoder`` once for the ids and
+    again within ``decoder``; this encodes each text once.
+    """
+    shared = _definition(spark, vocabulary)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def ids_and_text(texts: pa.Array) -> pa.Array:
+        pairs = _loaded(shared.value)
+        ids = pairs.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, pairs.decode_all(ids)], ["ids", "decoded"])
+
+    return ids_and_text
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    encoded = documents.select("doc_id", encoder(spark, vocabulary)("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decoder(spark, vocabulary)("ids").alias("decoded"))
-    return decoded.select(
+    tokens = documents.select("doc_id", round_trip(spark, vocabulary)("text").alias("tokens"))
+    return tokens.select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
