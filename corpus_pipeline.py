@@ -34,15 +34,15 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def whole(docs: DataFrame) -> DataFrame:
-    """Each document as the ``row`` that its ``text`` belongs to. A model gives it
-    back beside its answer, so that no text has to be moved for a join."""
-    return docs.select(F.struct("*").alias("row"), "text")
+    """Each document as its ``text`` and the ``row`` of its other columns. A model
+    gives both back beside its answer, so that no text has to be moved for a join."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the model learned from ``labels`` doesn't take for toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return toxicity.fit(docs, labels).score(whole(docs), "row").where("score < 0.5").select("row.*")
+    return toxicity.fit(docs, labels).score(whole(docs), "row", with_text=True).where("score < 0.5").select("row.*", "text").select(docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
     rows = with_row_key(docs)
     model = language.fit(rows.where(~held_out(ROW)), ROW)
     least = model.least_familiar(rows.where(held_out(ROW)), ROW)
-    predicted = model.predict(whole(rows), "row").join(F.broadcast(least), "lang_pred", "left")  # a row for each language
+    predicted = model.predict(whole(rows), "row", with_text=True).join(F.broadcast(least), "lang_pred", "left")  # a row for each language
     return predicted.where(
         (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY)
-        & (F.col("least").isNull() | (F.col("familiar") >= F.col("least")))).select("row.*").drop(ROW)
+        & (F.col("least").isNull() | (F.col("familiar") >= F.col("least")))).select("row.*", "text").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

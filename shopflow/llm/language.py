@@ -132,11 +132,12 @@ class LanguageModel:
             left = left[n == 0]
         return weights, familiar
 
-    def predict(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``id_col``, ``lang_pred``, ``score``, the language's share of the
+    def predict(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+        """``id_col``, ``text`` if asked for, ``lang_pred``, ``score``, the language's share of the
         likelihood, and ``familiar``, the share of the words that the language
         is known to have (``GIVEN_WORDS`` more included), for every row. A text that is NULL or has no letter is
         ``und`` with 0 for both, as all are if the model knows no language."""
+        given = [id_col, "text"] if with_text else [id_col]
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +156,12 @@ class LanguageModel:
                         score[told] = (1 / likelihood.sum(axis=1))[told]
                         own = told[found.text] & familiar[np.arange(len(familiar)), np.minimum(best, len(model.languages) - 1)[found.text]]
                         share = (np.bincount(found.text, own, minlength=n) + GIVEN_WORDS) / (np.bincount(found.text, minlength=n) + GIVEN_WORDS) * told
-                    yield pa.record_batch([batch.column(0).slice(at, n), pa.array(names[best], pa.string()), score, share],
-                                          names=[id_col, "lang_pred", "score", "familiar"])
+                    yield pa.record_batch([*(batch.column(k).slice(at, n) for k in range(len(given))), pa.array(names[best], pa.string()), score, share],
+                                          names=[*given, "lang_pred", "score", "familiar"])
 
         kind = documents.schema[id_col].dataType.simpleString()
         return documents.select(id_col, F.col(text_col).alias("text")).mapInArrow(
-            predictions, f"`{id_col}` {kind}, lang_pred string, score double, familiar double")
+            predictions, f"`{id_col}` {kind}, {'text string, ' * with_text}lang_pred string, score double, familiar double")
 
     def least_familiar(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
         """``lang_pred`` and ``least``, the share of familiar words below which a

@@ -14,8 +14,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,17 +69,28 @@ def logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _learn(rows: pd.DataFrame) -> pd.DataFrame:
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the model learns from each text: the places of its features, as bytes."""
+    for batch in batches:
+        for at, offsets, data in text_chunks(batch.column(2)):
+            found = [np.append(own, np.int32(FEATURES)).tobytes() for own in features(hash_words(offsets, data, LETTERS))]
+            yield pa.record_batch([batch.column(0).slice(at, len(found)), batch.column(1).slice(at, len(found)), pa.array(found, pa.binary())],
+                                  names=["turn", "label", "places"])
+
+
+def _learn(rows: pa.Table) -> pa.Table:
+    """Weights learned from the texts by turns. Their places are read where they
+    lie in ``rows``, so that the one task that learns holds them only once."""
     model = FollowTheLeader()
-    rows = rows.sort_values(["place", "id"])
-    texts = [np.append(own, np.int32(FEATURES)) for _, offsets, data in text_chunks(pa.array(rows.text, pa.string()))
-             for own in features(hash_words(offsets, data, LETTERS))]
+    order = pc.sort_indices(rows, [("turn", "ascending"), ("places", "ascending")]).to_numpy()
+    texts = [np.frombuffer(x.as_buffer(), np.int32) for x in rows["places"]]
+    labels = rows["label"].to_numpy()
     for _ in range(EPOCHS):
-        for at, label in zip(texts, rows.label):
-            model.learn(at, label)
+        for k in order:
+            model.learn(texts[k], labels[k])
     weights = model.weights(slice(None))
     found = np.flatnonzero(weights)
-    return pd.DataFrame({"place": found, "weight": weights[found]})
+    return pa.table({"place": found, "weight": weights[found]})
 
 
 @dataclass
@@ -89,9 +100,11 @@ class ToxicityModel:
     places: np.ndarray
     weights: np.ndarray
 
-    def score(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``id_col`` and ``score``, from 0 to 1, for every row. NULL counts as
-        an empty text, which scores what texts without any feature do."""
+    def score(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = False) -> DataFrame:
+        """``id_col``, ``text`` if asked for, and ``score``, from 0 to 1, for every
+        row. NULL counts as an empty text, which scores what texts without any
+        feature do."""
+        given = [id_col, "text"] if with_text else [id_col]
         shared = documents.sparkSession.sparkContext.broadcast((self.places, self.weights))
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +113,11 @@ class ToxicityModel:
             for batch in batches:
                 for at, offsets, data in text_chunks(batch.column(1)):
                     total = [table[own].sum() for own in features(hash_words(offsets, data, LETTERS))]
-                    yield pa.record_batch([batch.column(0).slice(at, len(total)), logistic(np.array(total) + table[-1])],
-                                          names=[id_col, "score"])
+                    yield pa.record_batch([*(batch.column(k).slice(at, len(total)) for k in range(len(given))),
+                                           logistic(np.array(total) + table[-1])], names=[*given, "score"])
 
         kind = documents.schema[id_col].dataType.simpleString()
-        return documents.select(id_col, F.col(text_col).alias("text")).mapInArrow(scores, f"`{id_col}` {kind}, score double")
+        return documents.select(id_col, F.col(text_col).alias("text")).mapInArrow(scores, f"`{id_col}` {kind}, {'text string, ' * with_text}score double")
 
 
 def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -117,9 +130,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     known = bounded_sample(known.dropDuplicates(["id"]), "id", sample_rows)
     rows = (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-            .join(F.broadcast(known), "id").withColumn("place", F.xxhash64(F.lit("order"), "id"))
-            .withColumn("model", F.lit(0)))
-    found = rows.groupBy("model").applyInPandas(_learn, "place long, weight double").toPandas()
+            .join(F.broadcast(known), "id").select(F.xxhash64(F.lit("order"), "id").alias("turn"), F.col("label").cast("int"), "text")
+            .mapInArrow(_places, "turn long, label int, places binary").withColumn("model", F.lit(0)))
+    found = rows.groupBy("model").applyInArrow(_learn, "place long, weight double").toPandas()
     return ToxicityModel(found.place.to_numpy(), found.weight.to_numpy())
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopflow.llm import language, toxicity
+from shopflow.llm.words import hash_words, text_chunks
 
 WORDS = {"aa": "lorem ipsum dolor amet ut labore".split(), "bb": "kyu wxo ßtü kwy üxk".split()}
 
@@ -49,3 +53,35 @@ def test_toxicity(documents):
 def test_toxicity_without_labels(documents):
     model = toxicity.fit(documents, documents.select("doc_id", "toxic").limit(0))
     assert {r.score for r in model.score(documents).collect()} == {0.5}
+
+
+def most_memory(run) -> float:
+    """Megabytes that numpy and Python hold at most while ``run`` goes on."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_toxicity_is_learned_without_copies_of_the_texts():
+    """Made-up texts of 20,000 words: 24 MB of places more take hardly more memory."""
+    rng = np.random.default_rng(1)
+
+    def learn(texts: int) -> None:
+        places = [rng.integers(0, toxicity.FEATURES, 20_000, dtype=np.int32).tobytes() for _ in range(texts)]
+        rows = pa.table({"turn": np.arange(texts), "label": np.arange(texts, dtype=np.int32) % 2, "places": pa.array(places, pa.binary())})
+        del places
+        taken.append(most_memory(lambda: toxicity._learn(rows)))
+
+    taken = []
+    learn(10)
+    learn(310)
+    assert taken[1] - taken[0] < 4
+
+
+def test_words_of_a_large_column_are_hashed_in_little_memory():
+    texts = pa.array(["some made-up words " * 100] * 4000)
+    assert texts.nbytes > 7e6
+    assert most_memory(lambda: sum(len(hash_words(offsets, data)) for _, offsets, data in text_chunks(texts))) < 50
